@@ -38,7 +38,7 @@ def label_day(label) -> Column:
 
 def parse_feed_date(text) -> Column:
     """A report date written M/d/yyyy or yyyy-MM-dd; NULL when neither parses."""
-    t = F.trim(_col(text))
+    t = _col(text)
     return F.coalesce(*[F.try_to_date(t, fmt) for fmt in FEED_DATE_FORMATS])
 
 
