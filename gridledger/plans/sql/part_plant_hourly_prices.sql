@@ -31,6 +31,7 @@ WITH ok AS (
 SELECT COALESCE(n.plant_id, h.plant_id) AS plant_id,
        COALESCE(n.instant_tz, h.instant_tz) AS instant_tz,
        COALESCE(n.date, h.date) AS date,
+       n.date AS node_date, h.date AS hub_date,
        n.rt_lmp AS node_lmp, h.rt_lmp AS hub_lmp
 FROM (SELECT * FROM best WHERE role = 'node') n
 FULL OUTER JOIN (SELECT * FROM best WHERE role = 'hub') h

@@ -112,7 +112,8 @@ def plant_hourly(responses: DataFrame, plants: DataFrame) -> DataFrame:
 
     One shuffle: a single aggregation per (plant_id, instant) picks the
     latest-response record of each role. Columns: plant_id, instant, date,
-    node_seen, hub_seen, node_lmp, hub_lmp.
+    node_date, hub_date (each role's own date field, NULL without a record),
+    node_lmp, hub_lmp.
     """
     recs = plant_price_records(responses, plants)
     rec = F.struct("requested_at", "response_id", "record_no", "date", "rt_lmp")
@@ -124,8 +125,8 @@ def plant_hourly(responses: DataFrame, plants: DataFrame) -> DataFrame:
         "plant_id",
         "instant",
         F.coalesce(F.col("node.date"), F.col("hub.date")).alias("date"),
-        F.col("node").isNotNull().alias("node_seen"),
-        F.col("hub").isNotNull().alias("hub_seen"),
+        F.col("node.date").alias("node_date"),
+        F.col("hub.date").alias("hub_date"),
         F.col("node.rt_lmp").alias("node_lmp"),
         F.col("hub.rt_lmp").alias("hub_lmp"),
     )
