@@ -13,12 +13,14 @@ import duckdb
 _TIME_ZONE_CLEAN = "SET TimeZone = 'UTC'"
 
 
-def duckdb_rows(tables_dir: str, sql: str):
+def duckdb_rows(tables_dir: str, sql: str, where: dict[str, str] | None = None):
+    """Run ``sql`` over views of the folder's tables; ``where`` restricts a table's rows."""
     con = duckdb.connect()
     con.execute(_TIME_ZONE_CLEAN)
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        cond = (where or {}).get(name, "TRUE")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}') WHERE {cond}")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -52,9 +54,10 @@ def _key(row):
     return tuple((v is None, str(_norm(v))) for v in row)
 
 
-def assert_same_rows(spark_df, tables_dir: str, sql: str, columns: list[str] | None = None):
+def assert_same_rows(spark_df, tables_dir: str, sql: str, columns: list[str] | None = None,
+                     where: dict[str, str] | None = None):
     """Spark rows equal the DuckDB rows as multisets, with a float tolerance."""
-    cols, expected = duckdb_rows(tables_dir, sql)
+    cols, expected = duckdb_rows(tables_dir, sql, where)
     columns = columns or spark_df.columns
     assert [c.lower() for c in cols] == [c.lower() for c in columns], (cols, columns)
     actual = [tuple(r) for r in spark_df.select(*columns).collect()]
