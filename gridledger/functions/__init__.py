@@ -10,6 +10,8 @@ from gridledger.functions.dates import (
     next_month_start,
     parse_feed_date,
     parse_instant,
+    parse_iso_date,
+    parse_us_date,
     to_market_time,
     us_date_text,
     snapshot_label,
@@ -26,6 +28,8 @@ __all__ = [
     "next_month_start",
     "parse_feed_date",
     "parse_instant",
+    "parse_iso_date",
+    "parse_us_date",
     "to_market_time",
     "us_date_text",
     "snapshot_label",

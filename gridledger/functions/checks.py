@@ -17,12 +17,16 @@ def guard(df: DataFrame, bad: Column, message: str) -> DataFrame:
     return df.where(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message))).otherwise(F.lit(True)))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a small dimension table after checking its size.
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, cache: bool = False) -> DataFrame:
+    """Broadcast a small table after checking its size.
 
-    Counting stops at ``max_rows + 1`` rows. Larger tables are returned as they
-    are and join by shuffle.
+    Counting stops at ``max_rows + 1`` rows. Larger tables are returned as
+    they are and join by shuffle. ``cache`` keeps a derived table (such as a
+    per-file aggregate) in memory, so the broadcast does not compute it again;
+    lost cached blocks are recomputed from lineage.
     """
+    if cache:
+        df = df.cache()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -11,6 +11,10 @@ LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MARKET_ZONE = "US/Central"
 # Settlement reports write dates either way, depending on the file.
 FEED_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
+# Shapes of the two date layouts, checked before parsing so that each value is
+# parsed at most once (a failed parse is costly).
+US_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 TOTAL_LABEL = "(All)"
 
 
@@ -23,23 +27,44 @@ def label_is_valid(label) -> Column:
     return F.try_to_timestamp(_col(label), F.lit(LABEL_FORMAT)).isNotNull()
 
 
+def _label_error(lab: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("unparseable interval label: "), F.coalesce(lab, F.lit("NULL"))))
+
+
 def label_time(label) -> Column:
     """The label as a zone-less timestamp; any other text fails the query."""
     lab = _col(label)
-    return F.when(label_is_valid(lab), F.to_timestamp_ntz(lab, F.lit(LABEL_FORMAT))).otherwise(
-        F.raise_error(F.concat(F.lit("unparseable interval label: "), F.coalesce(lab, F.lit("NULL"))))
-    )
+    return F.when(label_is_valid(lab), F.to_timestamp_ntz(lab, F.lit(LABEL_FORMAT))).otherwise(_label_error(lab))
 
 
 def label_day(label) -> Column:
-    """Calendar day of a wall-time label (fails on bad text, like label_time)."""
-    return F.to_date(label_time(label))
+    """Calendar day of a wall-time label; any other text fails the query.
+
+    The label is parsed once; parsing and taking the date in the same
+    session zone returns the label's own calendar day.
+    """
+    lab = _col(label)
+    parsed = F.try_to_timestamp(lab, F.lit(LABEL_FORMAT))
+    return F.when(parsed.isNotNull(), F.to_date(parsed)).otherwise(_label_error(lab))
+
+
+def parse_us_date(text) -> Column:
+    """A date written M/d/yyyy; NULL otherwise."""
+    t = _col(text)
+    return F.when(t.rlike(US_DATE_SHAPE), F.try_to_date(t, FEED_DATE_FORMATS[0]))
+
+
+def parse_iso_date(text) -> Column:
+    """A date written yyyy-MM-dd; NULL otherwise."""
+    t = _col(text)
+    return F.when(t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, FEED_DATE_FORMATS[1]))
 
 
 def parse_feed_date(text) -> Column:
     """A report date written M/d/yyyy or yyyy-MM-dd; NULL when neither parses."""
     t = _col(text)
-    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in FEED_DATE_FORMATS])
+    return F.when(t.rlike(US_DATE_SHAPE), F.try_to_date(t, FEED_DATE_FORMATS[0])).when(
+        t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, FEED_DATE_FORMATS[1]))
 
 
 def parse_instant(text) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions import parse_feed_date
-from gridledger.functions.dates import FEED_DATE_FORMATS
+from gridledger.functions.dates import parse_iso_date, parse_us_date
 from gridledger.sources.ledger import CORRECTED_MARKER, FEED_PREFIXES, feed_files, file_trade_dates, resolved_ledger
 
 LINE_IDENTITY = ["hub", "product", "option_type", "strike", "strip"]
@@ -22,7 +22,6 @@ def select_feed_files(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXE
 
 def ledger_date_formats(ledger: DataFrame) -> DataFrame:
     """Per report file: how its date text is written and which values fail to parse."""
-    us_fmt, iso_fmt = FEED_DATE_FORMATS
     values = ledger.select(
         "source_file",
         F.explode(F.array(
@@ -31,8 +30,8 @@ def ledger_date_formats(ledger: DataFrame) -> DataFrame:
             F.struct(F.lit("expiration_date").alias("field"), F.col("expiration_date").alias("text")),
         )).alias("v"),
     ).select("source_file", "v.field", "v.text")
-    us = F.try_to_date(F.col("text"), us_fmt)
-    iso = F.try_to_date(F.col("text"), iso_fmt)
+    us = parse_us_date("text")
+    iso = parse_iso_date("text")
     g = values.groupBy("source_file").agg(
         F.count(us).alias("us_values"),
         F.count(iso).alias("iso_values"),

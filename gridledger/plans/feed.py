@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import curves, feed
 from gridledger.plans.inputs import Inputs
+from gridledger.sources.ledger import resolved_ledger
 
 
 class CurveInputs:
-    """Wide power and gas curves, the instrument list and the benchmark expiries of one input folder."""
+    """Wide power and gas curves, the instrument list and the benchmark expiries of one input folder.
+
+    The ledger is resolved once (dates parsed, blank trade dates filled) and
+    shared by both curves and the expiry search.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         i = Inputs(spark, tables_dir)
-        self.ledger = i.ledger
+        self.ledger = resolved_ledger(i.ledger)
         self.instruments = curves.instrument_list(i.instruments)
-        self.power = curves.power_curves(i.ledger, i.instruments)
-        self.gas = curves.gas_curves(i.ledger, i.instruments)
+        self.power = curves.power_curves(self.ledger, i.instruments)
+        self.gas = curves.gas_curves(self.ledger, i.instruments)
         self.power_series = [x.column_name for x in self.instruments if x.feed == "power"]
         self.gas_series = [x.column_name for x in self.instruments if x.feed == "gas"]
         self.benchmark = next(x.column_name for x in self.instruments if x.role == "benchmark")
-        self.expiries = feed.benchmark_expiries(i.ledger, self.instruments)
+        self.expiries = feed.benchmark_expiries(self.ledger, self.instruments)
 
 
 def forward_strip(spark: SparkSession, tables_dir: str) -> DataFrame:

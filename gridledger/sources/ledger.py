@@ -50,12 +50,16 @@ def file_trade_dates(rows: DataFrame) -> DataFrame:
 def resolved_ledger(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> DataFrame:
     """Feed rows with parsed dates; a blank trade_date takes its file's trade date.
 
-    Adds: feed, trade_day (resolved trade date), strip_day, expiry_day.
+    Adds: feed, trade_day (resolved trade date), strip_day, expiry_day. A
+    ledger that is already resolved is returned as it is, so one resolution
+    can feed several curves.
     The per-file dates (one row per report file) are joined back as a
     size-checked broadcast, so the ledger itself is never shuffled here.
     """
+    if "trade_day" in ledger.columns:
+        return ledger
     rows = feed_files(ledger, prefixes)
-    files = sized_broadcast(file_trade_dates(rows).select("source_file", "file_trade_date"))
+    files = sized_broadcast(file_trade_dates(rows).select("source_file", "file_trade_date"), cache=True)
     joined = rows.join(files, "source_file", "left")
     return joined.select(
         *rows.columns,

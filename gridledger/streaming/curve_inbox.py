@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridledger.operators import curves
 from gridledger.sinks.history import upsert
-from gridledger.sources.ledger import FEED_PREFIXES, feed_files
+from gridledger.sources.ledger import FEED_PREFIXES, feed_files, resolved_ledger
 from gridledger.sources.tables import SCHEMAS
 from gridledger.streaming.common import file_stream, run_available
 
@@ -36,7 +36,7 @@ def ingest_log(batch: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def apply_reports(spark: SparkSession, batch: DataFrame, instruments: DataFrame, out_dir: str) -> None:
     """Upsert one batch of whole report files into both curve histories and the ingest log."""
-    batch = batch.checkpoint(eager=True)
+    batch = resolved_ledger(batch.checkpoint(eager=True))
     for feed_name in FEED_PREFIXES:
         wide = curves.feed_curves(batch, instruments, feed_name, with_source=True)
         upsert(spark, wide, os.path.join(out_dir, feed_name, "history"), CURVE_KEYS, "trade_date",
