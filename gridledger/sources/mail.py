@@ -26,18 +26,29 @@ def latest_attachment(mail: DataFrame) -> DataFrame:
     )
 
 
-def statement_attachments(mail: DataFrame) -> DataFrame:
-    """Every workbook attachment of every message, with its place in the message."""
+def workbook_attachments(mail: DataFrame) -> DataFrame:
+    """Every .xlsx attachment of every message with its 1-based place; repeated messages count once.
+
+    Columns: folder, message_id, received_at, position, name, content.
+    """
     a = mail.select("folder", "message_id", "received_at", F.posexplode("attachments").alias("pos", "att"))
     a = a.where(F.lower(F.col("att.name")).endswith(WORKBOOK_SUFFIX))
     out = a.select(
         "folder", "message_id", "received_at", (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("att.name").alias("name"), F.length(F.col("att.content")).alias("bytes"),
-        F.col("att.name").contains(REVISION_MARKER).alias("revised"),
+        F.col("att.name").alias("name"), F.col("att.content").alias("content"),
     )
     return out.dropDuplicates(["message_id", "position"])
 
 
+def statement_attachments(mail: DataFrame) -> DataFrame:
+    """Every workbook attachment of every message, with its place, size and revision flag."""
+    a = workbook_attachments(mail)
+    return a.select(
+        "folder", "message_id", "received_at", "position", "name",
+        F.length(F.col("content")).alias("bytes"), F.col("name").contains(REVISION_MARKER).alias("revised"),
+    )
+
+
 def save_attachments(attachments: DataFrame, path: str) -> None:
     """Store attachments under unique names (message id and attachment name) for the settlement job."""
     named = attachments.withColumn(
