@@ -159,3 +159,20 @@ def curve_history_panel(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
     if benchmark:
         cols.append(f"{benchmark}_expiration")
     return wide.select(*cols)
+
+
+def long_curves(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Power and gas curves in long form: trade_date, strip, series, price (NULL prices kept).
+
+    Equal to unpivoting each feed's wide curves, but both feeds come from one
+    scan and one shuffle: the winners of both feeds are pivoted once by
+    (feed, trade_date, strip) and unpivoted, keeping each series of its own
+    feed.
+    """
+    inst = instrument_list(instruments)
+    winners = winning_lines(mapped_lines(ledger, instruments))
+    wide = pivot_curves(winners, inst)
+    names = [i.column_name for i in inst]
+    long = wide.unpivot(["feed", "trade_date", "strip"], names, "series", "price")
+    feed_of_series = F.create_map(*[x for i in inst for x in (F.lit(i.column_name), F.lit(i.feed))])
+    return long.where(feed_of_series[F.col("series")] == F.col("feed")).select("trade_date", "strip", "series", "price")

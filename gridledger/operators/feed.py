@@ -52,16 +52,18 @@ def with_roll(rows: DataFrame, expiries: DataFrame) -> DataFrame:
     return joined.withColumn("rolled", F.coalesce(F.col("trade_date") > F.col("expiry_date"), F.lit(False)))
 
 
-def model_rows(power_wide: DataFrame, gas_wide: DataFrame, expiries: DataFrame, benchmark: str,
-               series: list[str] = MODEL_SERIES) -> DataFrame:
+def wide_to_long(power_wide: DataFrame, gas_wide: DataFrame, power_series: list[str],
+                 gas_series: list[str]) -> DataFrame:
+    """Both wide curve tables (for example stored histories) in long form; each keeps its own dates."""
+    return long_curves(power_wide, power_series).unionByName(long_curves(gas_wide, gas_series))
+
+
+def model_rows(long: DataFrame, expiries: DataFrame, benchmark: str, series: list[str] = MODEL_SERIES) -> DataFrame:
     """Forward rows of the model series with roll flags; the dropped prompt row is marked.
 
-    Each table keeps its own trade dates and strips. Columns: trade_date,
-    series, strip, price, start, expiry_date, rolled, dropped.
+    Columns: trade_date, series, strip, price, start, expiry_date, rolled, dropped.
     """
-    p_cols = [s for s in series if s in power_wide.columns]
-    g_cols = [s for s in series if s in gas_wide.columns]
-    rows = forward_rows(long_curves(power_wide, p_cols)).unionByName(forward_rows(long_curves(gas_wide, g_cols)))
+    rows = forward_rows(long.where(F.col("series").isin(series)))
     rows = with_roll(rows, expiries)
     dropped = (F.col("series") == benchmark) & F.col("rolled") & (F.col("strip") == F.col("start"))
     return rows.withColumn("dropped", dropped)
@@ -72,43 +74,38 @@ def slot(strip="strip", start="start"):
     return F.months_between(F.col(strip), F.col(start)).cast("int")
 
 
-def model_feed(power_wide: DataFrame, gas_wide: DataFrame, expiries: DataFrame, benchmark: str,
-               series: list[str] = MODEL_SERIES) -> DataFrame:
+def model_feed(long: DataFrame, expiries: DataFrame, benchmark: str, series: list[str] = MODEL_SERIES) -> DataFrame:
     """The model's input curves: trade_date, series, slot, strip, price."""
-    rows = model_rows(power_wide, gas_wide, expiries, benchmark, series).where(~F.col("dropped"))
+    rows = model_rows(long, expiries, benchmark, series).where(~F.col("dropped"))
     return rows.select("trade_date", "series", slot().alias("slot"), "strip", "price")
 
 
-def carry_expired_prompt(power_wide: DataFrame, gas_wide: DataFrame, expiries: DataFrame, benchmark: str,
+def carry_expired_prompt(long: DataFrame, expiries: DataFrame, benchmark: str,
                          series: list[str] = MODEL_SERIES) -> DataFrame:
     """Model feed plus, after expiry, the prompt slot filled with the last price settled before.
 
     For a dropped benchmark prompt row, the carried price is the benchmark's
     price for that strip on the latest earlier trade date where that row was
-    kept and priced. A window per strip of the benchmark ordered by trade
-    date finds it; a strip's rows are one per trade date.
+    kept and priced. One pass: a window per (series, strip) ordered by trade
+    date (one row per trade date quoting that strip) carries the last kept
+    price, and the dropped rows become slot 0 with that price.
     """
-    rows = model_rows(power_wide, gas_wide, expiries, benchmark, series)
-    kept = rows.where(~F.col("dropped")).select(
-        "trade_date", "series", slot().alias("slot"), "strip", "price", F.lit(False).alias("carried")
+    rows = model_rows(long, expiries, benchmark, series)
+    w = Window.partitionBy("series", "strip").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    kept_price = F.when(~F.col("dropped") & (F.col("series") == benchmark), F.col("price"))
+    rows = rows.withColumn("carry_price", F.last(kept_price, ignorenulls=True).over(w))
+    return rows.select(
+        "trade_date", "series",
+        F.when(F.col("dropped"), F.lit(0)).otherwise(slot()).alias("slot"),
+        "strip",
+        F.when(F.col("dropped"), F.col("carry_price")).otherwise(F.col("price")).alias("price"),
+        F.col("dropped").alias("carried"),
     )
-    bench = rows.where(F.col("series") == benchmark)
-    w = Window.partitionBy("strip").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bench.withColumn(
-        "carry_price", F.last(F.when(~F.col("dropped"), F.col("price")), ignorenulls=True).over(w)
-    ).where(F.col("dropped")).select(
-        "trade_date", "series", F.lit(0).alias("slot"), "strip", F.col("carry_price").alias("price"),
-        F.lit(True).alias("carried"),
-    )
-    return kept.unionByName(carried)
 
 
-def forward_strip(power_wide: DataFrame, gas_wide: DataFrame, power_series: list[str], gas_series: list[str]) -> DataFrame:
+def forward_strip(long: DataFrame) -> DataFrame:
     """Every curve from the prompt month onward: trade_date, series, strip, price."""
-    rows = forward_rows(long_curves(power_wide, power_series)).unionByName(
-        forward_rows(long_curves(gas_wide, gas_series))
-    )
-    return rows.select("trade_date", "series", "strip", "price")
+    return forward_rows(long).select("trade_date", "series", "strip", "price")
 
 
 def roll_prompt(gas_wide: DataFrame, expiries: DataFrame, benchmark: str) -> DataFrame:
@@ -142,10 +139,8 @@ def benchmark_expiry_report(ledger: DataFrame, expiries: DataFrame, benchmark_fe
     )
 
 
-def prompt_month_series(power_wide: DataFrame, gas_wide: DataFrame, expiries: DataFrame, benchmark: str,
-                        power_series: list[str], gas_series: list[str]) -> DataFrame:
+def prompt_month_series(long: DataFrame, expiries: DataFrame, benchmark: str) -> DataFrame:
     """Front-month price per series and trade date; the benchmark moves one month on after expiry."""
-    long = long_curves(power_wide, power_series).unionByName(long_curves(gas_wide, gas_series))
     start = next_month_start("trade_date")
     rows = with_roll(long, expiries)
     target = F.when((F.col("series") == benchmark) & F.col("rolled"), F.add_months(start, 1)).otherwise(start)

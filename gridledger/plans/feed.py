@@ -10,20 +10,18 @@ from gridledger.sources.ledger import resolved_ledger
 
 
 class CurveInputs:
-    """Wide power and gas curves, the instrument list and the benchmark expiries of one input folder.
+    """Long power and gas curves, the instrument list and the benchmark expiries of one input folder.
 
     The ledger is resolved once (dates parsed, blank trade dates filled) and
-    shared by both curves and the expiry search.
+    shared by the curves and the expiry search.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         i = Inputs(spark, tables_dir)
         self.ledger = resolved_ledger(i.ledger)
         self.instruments = curves.instrument_list(i.instruments)
-        self.power = curves.power_curves(self.ledger, i.instruments)
-        self.gas = curves.gas_curves(self.ledger, i.instruments)
-        self.power_series = [x.column_name for x in self.instruments if x.feed == "power"]
-        self.gas_series = [x.column_name for x in self.instruments if x.feed == "gas"]
+        self.raw_instruments = i.instruments
+        self.long = curves.long_curves(self.ledger, i.instruments)
         self.benchmark = next(x.column_name for x in self.instruments if x.role == "benchmark")
         self.expiries = feed.benchmark_expiries(self.ledger, self.instruments)
 
@@ -31,25 +29,25 @@ class CurveInputs:
 def forward_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mapped curve from the prompt month onward, for every trade date."""
     c = CurveInputs(spark, tables_dir)
-    return feed.forward_strip(c.power, c.gas, c.power_series, c.gas_series)
+    return feed.forward_strip(c.long)
 
 
 def model_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's five expiry-adjusted input curves per trade date, slotted by month offset."""
     c = CurveInputs(spark, tables_dir)
-    return feed.model_feed(c.power, c.gas, c.expiries, c.benchmark)
+    return feed.model_feed(c.long, c.expiries, c.benchmark)
 
 
 def carry_expired_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model feed with the expired prompt slot carried at its last settled price."""
     c = CurveInputs(spark, tables_dir)
-    return feed.carry_expired_prompt(c.power, c.gas, c.expiries, c.benchmark)
+    return feed.carry_expired_prompt(c.long, c.expiries, c.benchmark)
 
 
 def roll_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gas trade date, whether the benchmark's prompt month has expired and is dropped."""
     c = CurveInputs(spark, tables_dir)
-    return feed.roll_prompt(c.gas, c.expiries, c.benchmark)
+    return feed.roll_prompt(curves.gas_curves(c.ledger, c.raw_instruments), c.expiries, c.benchmark)
 
 
 def benchmark_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,4 +59,4 @@ def benchmark_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prompt_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous front-month history per curve, the benchmark rolled after expiry."""
     c = CurveInputs(spark, tables_dir)
-    return feed.prompt_month_series(c.power, c.gas, c.expiries, c.benchmark, c.power_series, c.gas_series)
+    return feed.prompt_month_series(c.long, c.expiries, c.benchmark)

@@ -79,7 +79,9 @@ def run_model_feed_job(spark: SparkSession, power_history: DataFrame, gas_histor
     inst = curves.instrument_list(instruments)
     benchmark = next(i.column_name for i in inst if i.role == "benchmark")
     expiries = feed.benchmark_expiries(ledger, inst)
-    rows = feed.model_feed(power_history, gas_history, expiries, benchmark)
+    long = feed.wide_to_long(power_history, gas_history, [i.column_name for i in inst if i.feed == "power"],
+                             [i.column_name for i in inst if i.feed == "gas"])
+    rows = feed.model_feed(long, expiries, benchmark)
     snap = rows.withColumn("snapshot_label", snapshot_label("trade_date"))
     stored = write_snapshot(spark, snap, os.path.join(out_dir, "snapshots"))
     return stored.select(*MODEL_COLUMNS)
@@ -141,8 +143,7 @@ def model_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = resolved_ledger(i.ledger)
     inst = curves.instrument_list(i.instruments)
     benchmark = next(x.column_name for x in inst if x.role == "benchmark")
-    rows = feed.model_feed(curves.power_curves(ledger, i.instruments), curves.gas_curves(ledger, i.instruments),
-                           feed.benchmark_expiries(ledger, inst), benchmark)
+    rows = feed.model_feed(curves.long_curves(ledger, i.instruments), feed.benchmark_expiries(ledger, inst), benchmark)
     snap = rows.withColumn("snapshot_label", snapshot_label("trade_date"))
     stored = write_snapshot(spark, snap, os.path.join(run_folder(spark, "model_snapshot"), "snapshots"))
     return stored.select("snapshot_label", *MODEL_COLUMNS)
