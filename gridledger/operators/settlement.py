@@ -38,21 +38,24 @@ def latest_workbook_daily(sheet: DataFrame, measure: str) -> DataFrame:
     re-sent workbook therefore replaces the original's days whole. Rows are
     first reduced per workbook and day (partial aggregation keeps the shuffle
     to one row per workbook-day), then the latest workbook is picked per day.
-    Columns: plant_id, date, total (0 when every value is NULL), peak, rows.
+    Columns: plant_id, date, total (0 when every value is NULL), peak, rows,
+    readings (non-NULL values).
     """
     per_book = interval_rows(sheet, measure).groupBy("plant_id", "date", "received_at", "source_file").agg(
         F.sum("value").alias("total"),
         F.max("value").alias("peak"),
         F.count(F.lit(1)).alias("rows"),
+        F.count("value").alias("readings"),
     )
     latest = per_book.groupBy("plant_id", "date").agg(
-        F.max_by(F.struct("total", "peak", "rows"), F.struct("received_at", "source_file")).alias("w")
+        F.max_by(F.struct("total", "peak", "rows", "readings"), F.struct("received_at", "source_file")).alias("w")
     )
     return latest.select(
         "plant_id", "date",
         F.coalesce(F.col("w.total"), F.lit(0).cast("decimal(18,6)")).cast("decimal(18,6)").alias("total"),
         F.col("w.peak").alias("peak"),
         F.col("w.rows").alias("rows"),
+        F.col("w.readings").alias("readings"),
     )
 
 

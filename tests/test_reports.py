@@ -24,3 +24,8 @@ def test_matches_reference_sql(spark, sf001, module, name):
 @pytest.mark.parametrize("module,name", QUERIES)
 def test_odd_tables(spark, odd_dir, module, name):
     assert_same_rows(getattr(module, name)(spark, odd_dir), odd_dir, reference_sql(name))
+
+
+def test_plant_capacity_factor(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same_rows(settlement.plant_capacity_factor(spark, d), d, reference_sql("plant_capacity_factor"))
