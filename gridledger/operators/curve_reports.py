@@ -60,6 +60,7 @@ def peak_offpeak_pairs(spark: SparkSession, points: DataFrame, instruments: list
         elif i.role == "off_peak" and i.hub.endswith(" Off-Peak") and i.hub[: -len(" Off-Peak")] in peaks:
             sides.append((i.column_name, i.hub[: -len(" Off-Peak")], "off_peak"))
     pairs = spark.createDataFrame(sides, "series string, hub string, side string")
+    # One row per configured power instrument.
     p = points.where(F.col("feed") == "power").join(F.broadcast(pairs), "series")
     g = p.groupBy("trade_date", "hub", "strip").agg(
         F.max(F.when(F.col("side") == "peak", F.col("price"))).alias("peak"),

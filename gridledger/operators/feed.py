@@ -131,6 +131,7 @@ def benchmark_expiry_report(ledger: DataFrame, expiries: DataFrame, benchmark_fe
     days = resolved_ledger(ledger).where((F.col("feed") == benchmark_feed) & F.col("trade_day").isNotNull())
     days = days.select(F.col("trade_day").alias("trade_date")).distinct()
     months = days.withColumn("trade_month", month_start("trade_date"))
+    # One expiry row per calendar month: bounded, so broadcast.
     j = months.join(F.broadcast(expiries), "trade_month", "left")
     return j.groupBy("trade_month").agg(
         F.max("expiry_date").alias("expiry_date"),
