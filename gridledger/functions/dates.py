@@ -22,9 +22,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _label_parsed(lab: Column) -> Column:
+    """The label as a zone-less timestamp when it is exactly LABEL_FORMAT, else NULL.
+
+    The fixed width and separator positions pin every field to its
+    LABEL_FORMAT width; the cast then checks digits and ranges. This is as
+    strict as parsing with the pattern and several times cheaper.
+    """
+    shaped = (
+        (F.length(lab) == 19) & F.substring(lab, 1, 1).between("0", "9")
+        & (F.substring(lab, 5, 1) == "-") & (F.substring(lab, 8, 1) == "-") & (F.substring(lab, 11, 1) == " ")
+        & (F.substring(lab, 14, 1) == ":") & (F.substring(lab, 17, 1) == ":")
+    )
+    return F.when(shaped, lab.try_cast("timestamp_ntz"))
+
+
 def label_is_valid(label) -> Column:
     """True when the label is a wall time in LABEL_FORMAT."""
-    return F.try_to_timestamp(_col(label), F.lit(LABEL_FORMAT)).isNotNull()
+    return _label_parsed(_col(label)).isNotNull()
 
 
 def _label_error(lab: Column) -> Column:
@@ -32,19 +47,14 @@ def _label_error(lab: Column) -> Column:
 
 
 def label_time(label) -> Column:
-    """The label as a zone-less timestamp; any other text fails the query."""
-    lab = _col(label)
-    return F.when(label_is_valid(lab), F.to_timestamp_ntz(lab, F.lit(LABEL_FORMAT))).otherwise(_label_error(lab))
+    """The label as a zone-less timestamp, or NULL when it is not a LABEL_FORMAT wall time."""
+    return _label_parsed(_col(label))
 
 
 def label_day(label) -> Column:
-    """Calendar day of a wall-time label; any other text fails the query.
-
-    The label is parsed once; parsing and taking the date in the same
-    session zone returns the label's own calendar day.
-    """
+    """Calendar day of a wall-time label; any other text fails the query."""
     lab = _col(label)
-    parsed = F.try_to_timestamp(lab, F.lit(LABEL_FORMAT))
+    parsed = _label_parsed(lab)
     return F.when(parsed.isNotNull(), F.to_date(parsed)).otherwise(_label_error(lab))
 
 
