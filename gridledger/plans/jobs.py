@@ -46,7 +46,7 @@ def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: Data
     write_list(quarantine_workbooks(revenue, generation), os.path.join(out_dir, "quarantine"))
     landed = land_responses(spark, responses, os.path.join(out_dir, "landed_responses"))
     daily = settle_ops.daily_settlement(revenue, generation, landed, plants).checkpoint(eager=True)
-    export_csv(daily, os.path.join(out_dir, "export"))
+    export_csv(daily, os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
     history = upsert(spark, daily, os.path.join(out_dir, "history"), SETTLEMENT_KEYS, "date")
     consumed = revenue.select("source_file").unionByName(generation.select("source_file")).distinct()
     write_list(consumed, os.path.join(out_dir, "consumed_workbooks"))
@@ -66,7 +66,7 @@ def run_curve_job(spark: SparkSession, ledger: DataFrame, instruments: DataFrame
     files = select_feed_files(ledger).where(F.col("feed") == feed_name).select("source_file", "file_mtime")
     wide = curves.feed_curves(ledger, instruments, feed_name, with_source=True).checkpoint(eager=True)
     columns = [c for c in wide.columns if c not in ("source_file", "file_mtime")]
-    export_csv(wide.select(*columns), os.path.join(out_dir, "export"))
+    export_csv(wide.select(*columns), os.path.join(out_dir, "export"), sort_by=CURVE_KEYS)
     history = upsert(spark, wide, os.path.join(out_dir, "history"), CURVE_KEYS, "trade_date",
                      version=["file_mtime", "source_file"])
     write_list(files, os.path.join(out_dir, "processed_files"))

@@ -111,3 +111,23 @@ def test_curve_loads_in_any_order_equal_one_load(spark, sf0001):
     a = sorted(tuple(r) for r in hist.collect())
     b = sorted(tuple(r) for r in once.select(*hist.columns).collect())
     assert a == b
+
+
+def test_csv_export_round_trips_with_declared_types(spark, sf0001):
+    from gridledger.sinks.history import export_csv, read_csv_export
+    df = curves.gas_curves(Inputs(spark, sf0001).ledger, Inputs(spark, sf0001).instruments)
+    path = os.path.join(tempfile.mkdtemp(prefix="gridledger-test-"), "export")
+    export_csv(df, path, sort_by=["trade_date", "strip"])
+    back = read_csv_export(spark, path, df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_csv_import_fails_on_a_bad_value(spark):
+    from gridledger.sinks.history import read_csv_export
+    path = tempfile.mkdtemp(prefix="gridledger-test-")
+    with open(os.path.join(path, "part-0.csv"), "w") as f:
+        # Invented rows: the second price is not a number.
+        f.write("trade_date,price\n2023-03-28,1.5\n2023-03-29,oops\n2023-03-30,\n")
+    df = read_csv_export(spark, path, "trade_date date, price decimal(18,6)")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Malformed|MALFORMED"):
+        df.collect()
