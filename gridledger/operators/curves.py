@@ -119,6 +119,8 @@ def feed_curves(ledger: DataFrame, instruments: DataFrame, feed: str, with_sourc
     winning file and its time, which keyed histories use to order loads.
     """
     inst = instrument_list(instruments, feed)
+    if not inst:
+        raise ValueError(f"no instruments configured for feed {feed!r}")
     benchmark = next((i.column_name for i in inst if i.role == "benchmark"), None)
     lines = mapped_lines(ledger, instruments.where(F.col("feed") == feed))
     winners = winning_lines(lines)

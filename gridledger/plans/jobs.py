@@ -30,8 +30,11 @@ MODEL_COLUMNS = ["trade_date", "series", "slot", "strip", "price"]
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
-    """Land raw API responses once, keyed by response_id (a replay adds nothing new)."""
-    return upsert(spark, responses, path, ["response_id"], "requested_at")
+    """Land raw API responses once, keyed by response_id (a replay adds nothing new).
+
+    Partitioned by request day, so a daily run rewrites one day of bodies.
+    """
+    return upsert(spark, responses, path, ["response_id"], "requested_at", grain="day")
 
 
 def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: DataFrame, responses: DataFrame,

@@ -57,3 +57,36 @@ def test_resent_workbook_wins_even_when_it_arrives_first(spark):
     again = sorted((r.date.day, float(r.gen_revenue), float(r.gen_mw), r.lmp_realized)
                    for r in settlement_inbox.settlement_history(spark, out).collect())
     assert again == first
+
+
+def _write_report(spark, inbox, name, mtime, price):
+    from gridledger.sources.tables import SCHEMAS as S
+    t = dt.datetime.fromtimestamp(mtime)
+    rows = [(name, t, 2, "3/28/2023", "Henry", "NG LD1 Futures", "4/1/2023", None, None, D(str(price)), "3/29/2023")]
+    folder = os.path.join(inbox, f"report={name}")
+    spark.createDataFrame(rows, S["cleared_settlements"]).coalesce(1).write.parquet(folder)
+    for f in os.listdir(folder):
+        os.utime(os.path.join(folder, f), (mtime, mtime))
+
+
+def test_archiving_moves_only_committed_report_files(spark):
+    from gridledger.streaming import curve_inbox
+    root = tempfile.mkdtemp(prefix="gridledger-stream-")
+    inbox, out, ckpt, archive = (os.path.join(root, x) for x in ("inbox", "out", "ckpt", "archive"))
+    os.makedirs(inbox)
+    instruments = spark.createDataFrame([("henry_hub", "Henry", "NG LD1 Futures", "gas", "benchmark", 1)],
+                                        SCHEMAS["instrument_map"])
+    for n, (name, price) in enumerate([("icecleared_gas_a.xlsx", 2.0), ("icecleared_gas_b.xlsx", 2.5),
+                                       ("icecleared_gas_c.xlsx", 3.0)]):
+        _write_report(spark, inbox, name, 1_700_000_000 + n * 60, price)
+    before = {f for _, _, files in os.walk(inbox) for f in files if f.endswith(".parquet")}
+    curve_inbox.run_curve_inbox(spark, inbox, instruments, out, ckpt, max_files_per_trigger=1,
+                                clean_source="archive", archive_dir=archive)
+    archived = {f for _, _, files in os.walk(archive) for f in files if f.endswith(".parquet")}
+    assert archived <= before
+    rows = curve_inbox.curve_history(spark, out, "gas").collect()
+    assert [(float(r.henry_hub), r.henry_hub_expiration) for r in rows] == [(3.0, dt.date(2023, 3, 29))]
+    log = sorted((r.source_file, r.rows_read, r.mapped_rows, r.curve_keys)
+                 for r in curve_inbox.ingest_log_table(spark, out).collect())
+    assert log == [("icecleared_gas_a.xlsx", 1, 1, 1), ("icecleared_gas_b.xlsx", 1, 1, 1),
+                   ("icecleared_gas_c.xlsx", 1, 1, 1)]
