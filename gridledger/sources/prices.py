@@ -23,7 +23,18 @@ BODY_SCHEMA = T.StructType([
 
 
 def successful(responses: DataFrame) -> DataFrame:
-    return responses.where(F.col("status_code") == 200)
+    """Status-200 responses, spread over the cluster's cores before their bodies are parsed.
+
+    Responses are few, large rows; a small response table can arrive in one
+    or two partitions, which would parse every body on one core. Only then
+    are the rows redistributed round-robin; a large input keeps its own
+    partitioning and pays no shuffle.
+    """
+    ok = responses.where(F.col("status_code") == 200)
+    cores = ok.sparkSession.sparkContext.defaultParallelism
+    if ok.rdd.getNumPartitions() < cores:
+        ok = ok.repartition(cores)
+    return ok
 
 
 def parsed_body(body="body"):
