@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions import guard, sized_broadcast, us_date_text
-from gridledger.sources.ledger import FEED_PREFIXES, resolved_ledger
+from gridledger.sources.ledger import FEED_PREFIXES, feed_files, file_dates, resolve_dates
 
 CURVE_KEY = ["trade_date", "strip"]
 # The instrument map is configuration; more rows than this is a mistake, not data.
@@ -44,7 +44,12 @@ def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str,
     imap = sized_broadcast(
         instruments.select("feed", "hub", "product", F.col("column_name").alias("series"), "role", "position")
     )
-    lines = resolved_ledger(ledger, prefixes).join(imap, ["feed", "hub", "product"])
+    if "trade_day" in ledger.columns:
+        lines = ledger.join(imap, ["feed", "hub", "product"])
+    else:
+        # Unmapped hubs and products are most report lines: drop them before parsing any date.
+        mapped = feed_files(ledger, prefixes).join(imap, ["feed", "hub", "product"])
+        lines = resolve_dates(mapped, file_dates(ledger, prefixes))
     return lines.select(
         "feed", "source_file", "file_mtime", "sheet_row",
         F.col("trade_day").alias("trade_date"),

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import curves, feed
 from gridledger.plans.inputs import Inputs
-from gridledger.sources.ledger import resolved_ledger
 
 
 class CurveInputs:
     """Long power and gas curves, the instrument list and the benchmark expiries of one input folder.
 
-    The ledger is resolved once (dates parsed, blank trade dates filled) and
-    shared by the curves and the expiry search.
+    Curves parse dates only on mapped lines; the expiry search reads the
+    benchmark lines. Both use the same cached per-file trade-date table.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         i = Inputs(spark, tables_dir)
-        self.ledger = resolved_ledger(i.ledger)
+        self.ledger = i.ledger
         self.instruments = curves.instrument_list(i.instruments)
         self.raw_instruments = i.instruments
         self.long = curves.long_curves(self.ledger, i.instruments)

@@ -22,7 +22,6 @@ from gridledger.plans.inputs import Inputs
 from gridledger.session import run_folder
 from gridledger.sinks.history import export_csv, upsert, write_list, write_snapshot
 from gridledger.sources import prices as price_source
-from gridledger.sources.ledger import resolved_ledger
 
 CURVE_KEYS = ["trade_date", "strip"]
 SETTLEMENT_KEYS = ["plant_id", "date"]
@@ -137,7 +136,7 @@ def gas_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build both curve histories, then cut and snapshot the model feed for every trade date."""
     i = Inputs(spark, tables_dir)
-    ledger = resolved_ledger(i.ledger)
+    ledger = i.ledger
     out = run_folder(spark, "model_feed_job")
     power = run_curve_job(spark, ledger, i.instruments, "power", os.path.join(out, "power"))
     gas = run_curve_job(spark, ledger, i.instruments, "gas", os.path.join(out, "gas"))
@@ -147,7 +146,7 @@ def model_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model feed rows stored as dated snapshots, with their snapshot label."""
     i = Inputs(spark, tables_dir)
-    ledger = resolved_ledger(i.ledger)
+    ledger = i.ledger
     inst = curves.instrument_list(i.instruments)
     benchmark = next(x.column_name for x in inst if x.role == "benchmark")
     rows = feed.model_feed(curves.long_curves(ledger, i.instruments), feed.benchmark_expiries(ledger, inst), benchmark)

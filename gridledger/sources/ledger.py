@@ -47,19 +47,14 @@ def file_trade_dates(rows: DataFrame) -> DataFrame:
     )
 
 
-def resolved_ledger(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> DataFrame:
-    """Feed rows with parsed dates; a blank trade_date takes its file's trade date.
+def file_dates(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> DataFrame:
+    """One row per report file with its own trade date, size-checked and ready to broadcast."""
+    files = file_trade_dates(feed_files(ledger, prefixes)).select("source_file", "file_trade_date")
+    return sized_broadcast(files, cache=True)
 
-    Adds: feed, trade_day (resolved trade date), strip_day, expiry_day. A
-    ledger that is already resolved is returned as it is, so one resolution
-    can feed several curves.
-    The per-file dates (one row per report file) are joined back as a
-    size-checked broadcast, so the ledger itself is never shuffled here.
-    """
-    if "trade_day" in ledger.columns:
-        return ledger
-    rows = feed_files(ledger, prefixes)
-    files = sized_broadcast(file_trade_dates(rows).select("source_file", "file_trade_date"), cache=True)
+
+def resolve_dates(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add trade_day (a blank trade_date takes its file's), strip_day and expiry_day to report rows."""
     joined = rows.join(files, "source_file", "left")
     return joined.select(
         *rows.columns,
@@ -68,3 +63,17 @@ def resolved_ledger(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES)
         parse_feed_date("strip").alias("strip_day"),
         parse_feed_date("expiration_date").alias("expiry_day"),
     )
+
+
+def resolved_ledger(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> DataFrame:
+    """Feed rows with parsed dates; a blank trade_date takes its file's trade date.
+
+    Adds: feed, trade_day (resolved trade date), strip_day, expiry_day. A
+    ledger that is already resolved is returned as it is, so one resolution
+    can feed several curves. The per-file dates (one row per report file) are
+    joined back as a size-checked broadcast, so the ledger itself is never
+    shuffled here.
+    """
+    if "trade_day" in ledger.columns:
+        return ledger
+    return resolve_dates(feed_files(ledger, prefixes), file_dates(ledger, prefixes))
