@@ -12,15 +12,20 @@ attempt once.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.sources.tables import SCHEMAS
 
+# Requests run in Python workers; ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_SCHEMA = SCHEMAS["price_responses"]
 # fetch(start_date, end_date, location_ids) -> (status_code, body text)
 Fetch = Callable[[str, str, str], tuple[int, str]]
