@@ -65,13 +65,16 @@ def winning_lines(lines: DataFrame) -> DataFrame:
 
     The latest file with a mapped line for a key wins (file_mtime, then
     source_file). Verbatim copies (same sheet_row) collapse; one instrument
-    on two sheet rows of one file for one strip fails the query. Everything
-    after the single repartition on (feed, trade_date, strip) reuses that
-    partitioning: the per-line aggregation, the winner window and any pivot
-    by the same key add no shuffle.
+    quoted on two sheet rows of one file for one strip fails the query,
+    whatever trade dates the rows carry. The lines are shuffled once, by
+    (feed, strip): the per-line aggregation, the duplicate check per file and
+    series, the winner window per curve key and any pivot by curve key are
+    all keyed by supersets of it and add no shuffle. Report lines are small
+    (a strip is quoted once per instrument per report), so the number of
+    strips bounds parallelism, not memory.
     """
     keyed = lines.where(F.col("trade_date").isNotNull() & F.col("strip").isNotNull())
-    keyed = keyed.repartition("feed", "trade_date", "strip")
+    keyed = keyed.repartition("feed", "strip")
     per_line = keyed.groupBy("feed", "trade_date", "strip", "source_file", "file_mtime", "series").agg(
         F.min("sheet_row").alias("first_row"),
         F.max("sheet_row").alias("last_row"),
@@ -80,15 +83,16 @@ def winning_lines(lines: DataFrame) -> DataFrame:
         F.first("role").alias("role"),
         F.first("position").alias("position"),
     )
+    quotes = F.count(F.lit(1)).over(Window.partitionBy("feed", "strip", "source_file", "series"))
     checked = guard(
-        per_line,
-        F.col("first_row") != F.col("last_row"),
+        per_line.withColumn("quotes", quotes),
+        (F.col("first_row") != F.col("last_row")) | (F.col("quotes") > 1),
         "a mapped instrument is repeated for one strip within one settlement report",
     )
     file_rank = F.struct("file_mtime", "source_file")
     w = Window.partitionBy("feed", "trade_date", "strip")
     return checked.withColumn("winner", F.max(file_rank).over(w)).where(file_rank == F.col("winner")).drop(
-        "winner", "first_row", "last_row"
+        "winner", "first_row", "last_row", "quotes"
     )
 
 

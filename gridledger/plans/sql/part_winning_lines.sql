@@ -11,7 +11,10 @@ WITH mapped AS (
            MAX(price) AS price, MAX(expiry) AS expiry, MIN(role) AS role, MIN(position) AS position
     FROM mapped GROUP BY ALL
 ), checked AS (
-    SELECT *, CASE WHEN first_row <> last_row THEN error('repeated mapped instrument') END AS bad FROM lines
+    SELECT *, CASE WHEN first_row <> last_row
+                     OR COUNT(*) OVER (PARTITION BY feed, strip, source_file, series) > 1
+                   THEN error('repeated mapped instrument') END AS bad
+    FROM lines
 ), ranked AS (
     SELECT *, DENSE_RANK() OVER (PARTITION BY feed, trade_date, strip ORDER BY file_mtime DESC, source_file DESC) AS rk
     FROM checked

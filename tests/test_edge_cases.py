@@ -134,6 +134,16 @@ def test_repeated_instrument_in_one_report_fails(spark):
         curves.gas_curves(led, _instruments(spark)).collect()
 
 
+def test_repeated_instrument_under_two_trade_dates_of_one_report_fails(spark):
+    m = dt.datetime(2023, 3, 28, 18)
+    led = _ledger(spark, [
+        ("icecleared_gas_1.xlsx", m, "3/28/2023", "Henry", "NG LD1 Futures", "4/1/2023", 2.1, "3/29/2023"),
+        ("icecleared_gas_1.xlsx", m, "3/27/2023", "Henry", "NG LD1 Futures", "4/1/2023", 2.2, "3/29/2023"),
+    ])
+    with pytest.raises(PySparkException, match="repeated"):
+        curves.gas_curves(led, _instruments(spark)).collect()
+
+
 def test_later_file_wins_whole_row(spark):
     m = dt.datetime(2023, 3, 28, 18)
     led = _ledger(spark, [

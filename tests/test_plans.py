@@ -39,6 +39,7 @@ def test_curve_alignment_shuffles_lines_once_and_never_joins_by_shuffle(spark, s
     plan = _plan(df)
     main = plan.split("InMemoryRelation")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(feed", main)) == 1
+    assert "Window" in main
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
