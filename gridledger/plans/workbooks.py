@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import workbook_checks as ops
 from gridledger.plans.inputs import Inputs
+from gridledger.session import run_folder, shared_folder
 from gridledger.sources import mail
 
 
@@ -28,9 +31,14 @@ def interval_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Workbooks to hold back from settling, with reasons."""
+    """Workbooks to hold back from settling, with reasons.
+
+    The quarantined names and the names cleared for settling are written
+    apart, into a fresh run folder, before the rows are returned.
+    """
     i = Inputs(spark, tables_dir)
-    return ops.quarantine_workbooks(i.revenue, i.generation)
+    out = run_folder(spark, "quarantine_workbooks")
+    return ops.write_quarantine(spark, i.revenue, i.generation, out)
 
 
 def plant_month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +48,11 @@ def plant_month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_attachment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First attachment of each folder's latest message."""
-    return mail.latest_attachment(Inputs(spark, tables_dir).mail)
+    """First attachment of each folder's latest message, saved under a unique name for the settlement job."""
+    shared_folder(spark)
+    latest = mail.latest_attachment(Inputs(spark, tables_dir).mail).checkpoint(eager=True)
+    mail.save_attachments(latest, os.path.join(run_folder(spark, "latest_attachment"), "attachments"))
+    return latest
 
 
 def statement_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,8 +39,7 @@ def successful(responses: DataFrame) -> DataFrame:
 
 def parsed_body(body="body"):
     """The body parsed with the declared schema; a body that is not JSON fails the query."""
-    parsed = F.from_json(F.col(body), BODY_SCHEMA)
-    return F.when(parsed.isNull(), F.raise_error(F.lit("status-200 price body is not JSON"))).otherwise(parsed)
+    return F.from_json(F.col(body), BODY_SCHEMA, {"mode": "FAILFAST"})
 
 
 def price_records(responses: DataFrame, *carry: str) -> DataFrame:
