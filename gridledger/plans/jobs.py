@@ -21,7 +21,9 @@ from gridledger.operators.workbook_checks import write_quarantine
 from gridledger.plans.inputs import Inputs
 from gridledger.session import run_folder
 from gridledger.sinks.history import export_csv, upsert, write_list, write_snapshot
+from gridledger.operators.price_reports import price_request_plan
 from gridledger.sources import prices as price_source
+from gridledger.sources.price_api import Fetch, fetch_responses, request_chunks
 
 CURVE_KEYS = ["trade_date", "strip"]
 SETTLEMENT_KEYS = ["plant_id", "date"]
@@ -114,6 +116,22 @@ def run_price_backfill(spark: SparkSession, responses: DataFrame, out_dir: str)
     return history.select("location", "date", "instant", "market_time", "rt_lmp")
 
 
+def run_price_fetch_backfill(spark: SparkSession, revenue: DataFrame, plants: DataFrame, fetch: Fetch,
+                             out_dir: str, days_per_request: int = 40, max_attempts: int = 3,
+                             callers: int = 4) -> DataFrame:
+    """Plan, fetch, land and merge hourly prices for every plant month with revenue intervals.
+
+    Requests are planned per plant and month, split into date chunks, run on
+    executors with retries (``callers`` bounds the concurrent requests), and
+    every attempt is landed once by its deterministic id before successful
+    bodies are parsed and merged into the hourly table.
+    """
+    plan = price_request_plan(revenue, plants)
+    requests = request_chunks(plan, days_per_request)
+    fetched = fetch_responses(requests, fetch, max_attempts=max_attempts, callers=callers).checkpoint(eager=True)
+    return run_price_backfill(spark, fetched, out_dir)
+
+
 def settlement_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole settlement job over every workbook and response."""
     i = Inputs(spark, tables_dir)

@@ -41,3 +41,25 @@ def test_fetch_with_retries_then_backfill_equals_landed_table(spark, sf0001):
     out = tempfile.mkdtemp(prefix="gridledger-test-")
     hourly = run_price_backfill(spark, fetched, out)
     assert_same_rows(hourly, sf0001, reference_sql("price_backfill_job"))
+
+
+def test_planned_fetch_backfill_equals_backfill_of_the_landed_table(spark, sf0001):
+    from gridledger.plans.jobs import run_price_fetch_backfill
+
+    i = Inputs(spark, sf0001)
+
+    def key(start, end, locations):
+        return start, end, ",".join(sorted(x.strip() for x in locations.split(",")))
+
+    answers = {key(r.start_date, r.end_date, r.location_ids): r.body
+               for r in i.responses.where("status_code = 200").collect()}
+
+    def fake_api(start, end, locations):
+        # Invented API: answers from recorded bodies, 404 for anything it has not recorded.
+        body = answers.get(key(start, end, locations))
+        return (200, body) if body is not None else (404, "not found")
+
+    out = tempfile.mkdtemp(prefix="gridledger-test-")
+    hourly = run_price_fetch_backfill(spark, i.revenue, i.plants, fake_api, out, days_per_request=40)
+    assert hourly.count() > 0
+    assert_same_rows(hourly, sf0001, reference_sql("price_backfill_job"))
