@@ -93,8 +93,7 @@ def curve_coverage(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
     and capacity in the month after.
     """
     w = winning_lines(mapped_lines(ledger, instruments)).where(F.col("price").isNotNull())
-    g = w.groupBy("feed", "trade_date", "series").agg(
-        F.first("role").alias("role"),
+    g = w.groupBy("feed", "trade_date", "series", "role").agg(
         F.min("strip").alias("first_strip"),
         F.max("strip").alias("last_strip"),
         F.count(F.lit(1)).alias("priced_strips"),

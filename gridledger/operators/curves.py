@@ -75,13 +75,13 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     """
     keyed = lines.where(F.col("trade_date").isNotNull() & F.col("strip").isNotNull())
     keyed = keyed.repartition("feed", "strip")
-    per_line = keyed.groupBy("feed", "trade_date", "strip", "source_file", "file_mtime", "series").agg(
+    # role and position follow from series; grouping by them keeps this a hash aggregation.
+    per_line = keyed.groupBy("feed", "trade_date", "strip", "source_file", "file_mtime", "series", "role",
+                             "position").agg(
         F.min("sheet_row").alias("first_row"),
         F.max("sheet_row").alias("last_row"),
         F.max("price").alias("price"),
         F.max("expiry").alias("expiry"),
-        F.first("role").alias("role"),
-        F.first("position").alias("position"),
     )
     quotes = F.count(F.lit(1)).over(Window.partitionBy("feed", "strip", "source_file", "series"))
     checked = guard(
