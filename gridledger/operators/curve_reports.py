@@ -72,8 +72,10 @@ def peak_offpeak_pairs(spark: SparkSession, points: DataFrame, instruments: list
 def latest_file_wins(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per curve key, the winning report file and how many files competed."""
     lines = mapped_lines(ledger, instruments).where(F.col("trade_date").isNotNull() & F.col("strip").isNotNull())
-    g = lines.groupBy("feed", "trade_date", "strip").agg(
-        F.count_distinct("source_file").alias("candidates"),
+    # One row per key and file first (a hash aggregation), then the pick among a key's few files.
+    files = lines.select("feed", "trade_date", "strip", "source_file", "file_mtime").distinct()
+    g = files.groupBy("feed", "trade_date", "strip").agg(
+        F.count(F.lit(1)).alias("candidates"),
         F.max(F.struct("file_mtime", "source_file")).alias("w"),
     )
     return g.select(
