@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.functions import sized_broadcast
@@ -40,8 +42,9 @@ class Inputs:
     def mail(self) -> DataFrame:
         return self.table("mail_messages")
 
-    @property
+    @cached_property
     def plants(self) -> DataFrame:
+        """The plant register, broadcast after one size check per input folder."""
         return sized_broadcast(self.table("plants"))
 
     @property
