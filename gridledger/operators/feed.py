@@ -13,7 +13,7 @@ from gridledger.sources.ledger import resolved_ledger
 MODEL_SERIES = ["ad_hub_on_peak", "ad_hub_off_peak", "henry_hub", "eastern_gas_south", "tgp_z4_200l"]
 
 
-def long_curves(wide: DataFrame, series: list[str]) -> DataFrame:
+def unpivot_curves(wide: DataFrame, series: list[str]) -> DataFrame:
     """Unpivot wide curves to (trade_date, strip, series, price); NULL prices stay rows."""
     return wide.unpivot(["trade_date", "strip"], series, "series", "price")
 
@@ -55,7 +55,7 @@ def with_roll(rows: DataFrame, expiries: DataFrame) -> DataFrame:
 def wide_to_long(power_wide: DataFrame, gas_wide: DataFrame, power_series: list[str],
                  gas_series: list[str]) -> DataFrame:
     """Both wide curve tables (for example stored histories) in long form; each keeps its own dates."""
-    return long_curves(power_wide, power_series).unionByName(long_curves(gas_wide, gas_series))
+    return unpivot_curves(power_wide, power_series).unionByName(unpivot_curves(gas_wide, gas_series))
 
 
 def model_rows(long: DataFrame, expiries: DataFrame, benchmark: str, series: list[str] = MODEL_SERIES) -> DataFrame:
@@ -110,7 +110,7 @@ def forward_strip(long: DataFrame) -> DataFrame:
 
 def roll_prompt(gas_wide: DataFrame, expiries: DataFrame, benchmark: str) -> DataFrame:
     """Per gas trade date: prompt strip, expiry, whether it rolled, prompt price and first kept strip."""
-    long = long_curves(gas_wide, [benchmark])
+    long = unpivot_curves(gas_wide, [benchmark])
     start = next_month_start("trade_date")
     per_day = long.groupBy("trade_date").agg(
         F.max(F.when(F.col("strip") == start, F.col("price"))).alias("prompt_price"),
