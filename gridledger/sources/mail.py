@@ -26,27 +26,34 @@ def latest_attachment(mail: DataFrame) -> DataFrame:
     )
 
 
-def workbook_attachments(mail: DataFrame) -> DataFrame:
-    """Every .xlsx attachment of every message with its 1-based place; repeated messages count once.
-
-    Columns: folder, message_id, received_at, position, name, content.
-    """
+def _workbook_elements(mail: DataFrame, with_content: bool) -> DataFrame:
     a = mail.select("folder", "message_id", "received_at", F.posexplode("attachments").alias("pos", "att"))
     a = a.where(F.lower(F.col("att.name")).endswith(WORKBOOK_SUFFIX))
+    payload = F.col("att.content").alias("content") if with_content else F.length("att.content").alias("bytes")
     out = a.select(
         "folder", "message_id", "received_at", (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("att.name").alias("name"), F.col("att.content").alias("content"),
+        F.col("att.name").alias("name"), payload,
     )
     return out.dropDuplicates(["message_id", "position"])
 
 
+def workbook_attachments(mail: DataFrame) -> DataFrame:
+    """Every .xlsx attachment of every message with its 1-based place; repeated messages count once.
+
+    Columns: folder, message_id, received_at, position, name, content.
+    """
+    return _workbook_elements(mail, with_content=True)
+
+
 def statement_attachments(mail: DataFrame) -> DataFrame:
-    """Every workbook attachment of every message, with its place, size and revision flag."""
-    a = workbook_attachments(mail)
-    return a.select(
-        "folder", "message_id", "received_at", "position", "name",
-        F.length(F.col("content")).alias("bytes"), F.col("name").contains(REVISION_MARKER).alias("revised"),
-    )
+    """Every workbook attachment of every message, with its place, size and revision flag.
+
+    The size is taken before repeated messages are removed, so attachment
+    bytes never cross the shuffle.
+    """
+    a = _workbook_elements(mail, with_content=False)
+    return a.select("folder", "message_id", "received_at", "position", "name", "bytes",
+                    F.col("name").contains(REVISION_MARKER).alias("revised"))
 
 
 def save_attachments(attachments: DataFrame, path: str) -> None:
