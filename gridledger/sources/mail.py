@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions import sized_broadcast
+
 WORKBOOK_SUFFIX = ".xlsx"
 REVISION_MARKER = "_rev"
 
@@ -13,16 +15,22 @@ def latest_attachment(mail: DataFrame) -> DataFrame:
     """Per folder, the first attachment of the latest message (received_at, then message_id).
 
     Replies count; when the latest message has no attachment both attachment
-    columns are NULL rather than falling back to an older message. A partial
-    aggregation keeps one candidate per folder per task.
+    columns are NULL rather than falling back to an older message. The
+    latest message of each folder is found without touching attachment
+    bytes (one small row per folder, size-checked and broadcast); only then
+    are the chosen messages' first attachments read, map-side.
     """
-    latest = mail.groupBy("folder").agg(
-        F.max_by(F.struct("message_id", "received_at", F.try_element_at("attachments", F.lit(1)).alias("a")),
-                 F.struct("received_at", "message_id")).alias("m")
+    latest = mail.groupBy("folder").agg(F.max(F.struct("received_at", "message_id")).alias("m")).select(
+        "folder", F.col("m.received_at").alias("received_at"), F.col("m.message_id").alias("message_id"))
+    chosen = mail.join(sized_broadcast(latest, cache=True), ["folder", "received_at", "message_id"])
+    first = chosen.select(
+        "folder", "message_id", "received_at",
+        F.try_element_at("attachments", F.lit(1)).alias("a"),
     )
-    return latest.select(
-        "folder", F.col("m.message_id").alias("message_id"), F.col("m.received_at").alias("received_at"),
-        F.col("m.a.name").alias("attachment_name"), F.col("m.a.content").alias("attachment_content"),
+    # Repeated copies of a message are identical; keep one per folder.
+    return first.dropDuplicates(["folder"]).select(
+        "folder", "message_id", "received_at",
+        F.col("a.name").alias("attachment_name"), F.col("a.content").alias("attachment_content"),
     )
 
 
