@@ -20,7 +20,7 @@ from gridledger.operators.ledger_checks import select_feed_files
 from gridledger.operators.workbook_checks import write_quarantine
 from gridledger.plans.inputs import Inputs
 from gridledger.session import run_folder
-from gridledger.sinks.history import export_csv, upsert, write_list, write_snapshot
+from gridledger.sinks.history import export_csv, insert_new, upsert, write_list, write_snapshot
 from gridledger.operators.price_reports import price_request_plan
 from gridledger.sources import prices as price_source
 from gridledger.sources.price_api import Fetch, fetch_responses, request_chunks
@@ -33,9 +33,10 @@ MODEL_COLUMNS = ["trade_date", "series", "slot", "strip", "price"]
 def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Land raw API responses once, keyed by response_id (a replay adds nothing new).
 
-    Partitioned by request day, so a daily run rewrites one day of bodies.
+    Responses never change once received, so landing only appends unseen
+    ids, partitioned by request day; stored bodies are never rewritten.
     """
-    return upsert(spark, responses, path, ["response_id"], "requested_at", grain="day")
+    return insert_new(spark, responses, path, ["response_id"], "requested_at", grain="day")
 
 
 def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: DataFrame, responses: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions import to_market_time
-from gridledger.sinks.history import upsert
+from gridledger.sinks.history import insert_new, upsert
 from gridledger.sources import prices as price_source
 from gridledger.sources.tables import SCHEMAS
 from gridledger.streaming.common import file_stream, run_available
@@ -32,7 +32,7 @@ def hourly_batch(responses: DataFrame) -> DataFrame:
 def apply_responses(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     """Land a batch of responses once (keyed by response_id) and merge its records into the hourly table."""
     batch = batch.checkpoint(eager=True)
-    upsert(spark, batch, os.path.join(out_dir, "landed_responses"), ["response_id"], "requested_at", grain="day")
+    insert_new(spark, batch, os.path.join(out_dir, "landed_responses"), ["response_id"], "requested_at")
     upsert(spark, hourly_batch(batch), os.path.join(out_dir, "hourly_prices"), ["location", "instant"], "date",
            version=["requested_at", "response_id"])
 

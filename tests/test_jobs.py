@@ -131,3 +131,16 @@ def test_csv_import_fails_on_a_bad_value(spark):
     df = read_csv_export(spark, path, "trade_date date, price decimal(18,6)")
     with pytest.raises(Exception, match="FAILED_READ_FILE|Malformed|MALFORMED"):
         df.collect()
+
+
+def test_insert_new_appends_only_unseen_keys(spark):
+    from gridledger.sinks.history import insert_new
+    schema = "k string, d date, v int"
+    first = spark.createDataFrame([("a", None, 1), ("b", None, 2)], schema).withColumn("d", F.lit("2023-01-05").cast("date"))
+    path = _history_path()
+    insert_new(spark, first, path, ["k"], "d")
+    again = spark.createDataFrame([("b", None, 9), ("c", None, 3)], schema).withColumn("d", F.lit("2023-01-05").cast("date"))
+    out = sorted(tuple(r) for r in insert_new(spark, again, path, ["k"], "d").select("k", "v").collect())
+    assert out == [("a", 1), ("b", 2), ("c", 3)]
+    replay = sorted(tuple(r) for r in insert_new(spark, again, path, ["k"], "d").select("k", "v").collect())
+    assert replay == out
