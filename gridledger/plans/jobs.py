@@ -17,7 +17,7 @@ from gridledger.functions import snapshot_label
 from gridledger.operators import curves, feed
 from gridledger.operators import settlement as settle_ops
 from gridledger.operators.ledger_checks import select_feed_files
-from gridledger.operators.workbook_checks import write_quarantine
+from gridledger.operators.workbook_checks import quarantine_workbooks
 from gridledger.plans.inputs import Inputs
 from gridledger.session import run_folder
 from gridledger.sinks.history import export_csv, insert_new, upsert, write_list, write_snapshot
@@ -45,10 +45,10 @@ def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: Data
 
     Outputs under ``out_dir``: landed_responses, export (CSV with header),
     history (keyed by plant_id and date), consumed_workbooks (for clean-up)
-    and workbook_checks (workbooks failing the pre-settlement checks, with
-    reasons, written apart from the ones cleared for settling).
+    and quarantine (workbooks failing the pre-settlement checks, with
+    reasons, written apart from the settled rows).
     """
-    write_quarantine(spark, revenue, generation, os.path.join(out_dir, "workbook_checks"))
+    write_list(quarantine_workbooks(revenue, generation), os.path.join(out_dir, "quarantine"))
     landed = land_responses(spark, responses, os.path.join(out_dir, "landed_responses"))
     daily = settle_ops.daily_settlement(revenue, generation, landed, plants).checkpoint(eager=True)
     export_csv(daily, os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
