@@ -144,3 +144,8 @@ def test_insert_new_appends_only_unseen_keys(spark):
     assert out == [("a", 1), ("b", 2), ("c", 3)]
     replay = sorted(tuple(r) for r in insert_new(spark, again, path, ["k"], "d").select("k", "v").collect())
     assert replay == out
+
+
+@pytest.mark.parametrize("name", ["settlement_history_upsert", "curve_history_upsert"])
+def test_upsert_jobs_match_reference_sql(spark, sf001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))
