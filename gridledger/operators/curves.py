@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions import guard, sized_broadcast, us_date_text
+from gridledger.functions import guard, us_date_text
 from gridledger.sources.ledger import FEED_PREFIXES, feed_files, file_dates, resolve_dates
 
 CURVE_KEY = ["trade_date", "strip"]
@@ -35,15 +35,22 @@ def instrument_list(instruments: DataFrame, feed: str | None = None) -> list[Ins
     return sorted(out, key=lambda i: (i.feed != "power", i.position))
 
 
-def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> DataFrame:
+def instrument_frame(spark: SparkSession, inst: list[Instrument]) -> DataFrame:
+    """The configured instruments as a small local table, broadcast (its size is bounded by MAX_INSTRUMENTS)."""
+    rows = [(i.feed, i.hub, i.product, i.column_name, i.role, i.position) for i in inst]
+    schema = "feed string, hub string, product string, series string, role string, position int"
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES,
+                 inst: list[Instrument] | None = None) -> DataFrame:
     """Report lines whose exact (feed, hub, product) is a configured instrument.
 
-    Columns: feed, source_file, file_mtime, sheet_row, trade_date, strip,
-    series, role, position, price, expiry.
+    ``inst`` may pass the already collected instrument list. Columns: feed,
+    source_file, file_mtime, sheet_row, trade_date, strip, series, role,
+    position, price, expiry.
     """
-    imap = sized_broadcast(
-        instruments.select("feed", "hub", "product", F.col("column_name").alias("series"), "role", "position")
-    )
+    imap = instrument_frame(ledger.sparkSession, inst if inst is not None else instrument_list(instruments))
     if "trade_day" in ledger.columns:
         lines = ledger.join(imap, ["feed", "hub", "product"])
     else:
@@ -131,7 +138,7 @@ def feed_curves(ledger: DataFrame, instruments: DataFrame, feed: str, with_sourc
     if not inst:
         raise ValueError(f"no instruments configured for feed {feed!r}")
     benchmark = next((i.column_name for i in inst if i.role == "benchmark"), None)
-    lines = mapped_lines(ledger, instruments.where(F.col("feed") == feed))
+    lines = mapped_lines(ledger, instruments, inst=inst)
     winners = winning_lines(lines)
     wide = pivot_curves(winners, inst, expiry_of=benchmark)
     if with_source:
@@ -164,7 +171,7 @@ def curve_history_panel(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
     """
     inst = instrument_list(instruments)
     benchmark = next((i.column_name for i in inst if i.role == "benchmark"), None)
-    winners = winning_lines(mapped_lines(ledger, instruments))
+    winners = winning_lines(mapped_lines(ledger, instruments, inst=inst))
     wide = pivot_curves(winners, inst, expiry_of=benchmark, keys=("trade_date", "strip"))
     cols = ["trade_date", "strip"] + [i.column_name for i in inst]
     if benchmark:
@@ -181,7 +188,7 @@ def long_curves(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
     feed.
     """
     inst = instrument_list(instruments)
-    winners = winning_lines(mapped_lines(ledger, instruments))
+    winners = winning_lines(mapped_lines(ledger, instruments, inst=inst))
     wide = pivot_curves(winners, inst)
     names = [i.column_name for i in inst]
     long = wide.unpivot(["feed", "trade_date", "strip"], names, "series", "price")
