@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.llm.scratch import written
+
 
 def in_blocks(rows: DataFrame, cell: str, row_id: str, block_rows: int) -> DataFrame:
     """Deal the rows of crowded cells into blocks so that every two rows of a cell still meet.
@@ -15,8 +20,8 @@ def in_blocks(rows: DataFrame, cell: str, row_id: str, block_rows: int) -> DataF
     ``high``: rows with equal (cell, low, high) are to be compared; where low < high, only rows
     of different blocks. A group holds about twice ``block_rows`` rows at most.
     """
-    crowded = rows.groupBy(cell).count().where(F.col("count") > block_rows).select(
-        cell, F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    crowded = written(rows.groupBy(cell).count().where(F.col("count") > block_rows).select(
+        cell, F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")), "crowded")
     dealt = rows.join(crowded, cell, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -38,3 +43,25 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             if np.array_equal(nearer, labels):
                 break
             labels[:] = nearer
+
+
+def whole_cells(compare: Callable[[pa.Table], pa.Table]):
+    """A ``mapInArrow`` function that hands ``compare`` whole groups of rows sorted by (cell, low, high).
+
+    A group that a batch cuts off is carried into the next.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            keys = np.stack([table[c].to_numpy() for c in ("cell", "low", "high")])
+            changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))
+            cut = int(changes[-1]) + 1 if len(changes) else 0
+            rest = table.slice(cut)
+            if cut:
+                yield from compare(table.slice(0, cut).combine_chunks()).to_batches()
+        if rest is not None and len(rest):
+            yield from compare(rest.combine_chunks()).to_batches()
+
+    return run

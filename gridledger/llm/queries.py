@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import mixing, packing, simhash, tokens
+from gridledger.llm import balltree, mixing, packing, simhash, spherical, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,16 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, with weights 1, 2 and 3 in turn."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate groups of all embeddings at a cosine of 0.9 or more."""
+    return spherical.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def top_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others, in steps of 1/256 a component."""
+    embeddings = _table(spark, tables_dir, "embeddings").where(
+        "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return balltree.top_k(embeddings.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from gridledger.llm.cells import in_blocks, join_labels
+from gridledger.llm.cells import in_blocks, join_labels, whole_cells
 from gridledger.llm.components import connected_components
 from gridledger.llm.scratch import written
 
@@ -101,22 +101,7 @@ def _links_in_cells(max_bits: int):
         linked = np.flatnonzero(labels != np.arange(n))
         return pa.table({"a": docs[linked], "b": docs[labels[linked]]})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by cell; a cell that a batch cuts off is carried into the next."""
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            keys = np.stack([table[c].to_numpy() for c in ("cell", "low", "high")])
-            changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))
-            cut = int(changes[-1]) + 1 if len(changes) else 0
-            rest = table.slice(cut)
-            if cut:
-                yield from compare(table.slice(0, cut).combine_chunks()).to_batches()
-        if rest is not None:
-            yield from compare(rest.combine_chunks()).to_batches()
-
-    return run
+    return whole_cells(compare)
 
 
 def near_links(prints: DataFrame, max_bits: int = 3, levels: int = 8, block_rows: int = 2048) -> DataFrame:
