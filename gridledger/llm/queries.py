@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import balltree, mixing, packing, simhash, spherical, tokens
+from gridledger.llm import balltree, licences, mixing, packing, quality, secrets, simhash, spherical, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,24 @@ def top_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return balltree.top_k(embeddings.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough, learnt from the labels that aren't held out."""
+    rows = quality.scored(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "labels"))
+    return rows.select("doc_id", quality.held_out().alias("held_out"), F.col("quality_score").alias("score"),
+                       F.col("good_quality").cast("int").alias("predicted"))
+
+
+def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document holds or refers to."""
+    return _table(spark, tables_dir, "documents").select("doc_id", licences.licences(F.col("text")).alias("licences"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each basic kind, a digest of their places, and all spans."""
+    rows = secrets.with_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return rows.select("doc.doc_id", *map(number, secrets.BASE_KINDS), F.sha2(secrets.named_spans(base), 256).alias("base_sha256"),
+                       secrets.named_spans(F.col("spans")).alias("spans"))
