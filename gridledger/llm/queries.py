@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import balltree, licences, mixing, packing, quality, secrets, simhash, spherical, tokens
+from gridledger.llm import balltree, licences, mixing, packing, quality, secrets, simhash, spherical, tokens, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
     return rows.select("doc.doc_id", *map(number, secrets.BASE_KINDS), F.sha2(secrets.named_spans(base), 256).alias("base_sha256"),
                        secrets.named_spans(F.col("spans")).alias("spans"))
+
+
+def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in newly written web archives gives it back."""
+    return warc.archived(_table(spark, tables_dir, "pages")).drop("url", "html")

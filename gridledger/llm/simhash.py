@@ -143,3 +143,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     by_print = distinct.join(groups, distinct.doc_id == groups.node, "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(by_print, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` without near-duplicates: of each group the row with the smallest doc_id stays.
+
+    Rows with the same doc_id count as one document. Rows without doc_id stay only if their group
+    has no other; one of them does.
+    """
+    groups = near_duplicates(docs, words, max_bits)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
