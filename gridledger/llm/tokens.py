@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
-SAFE_CUT = re.compile(r"(?<!\s) (?!\s)")
+SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 UNSAFE = re.compile(r"\s\s|^\s|\s$")
 KEPT_PARTS = 1_000_000
 BATCH_CHARS = 4_000_000
