@@ -16,7 +16,7 @@ from gridledger.functions.dates import (
     us_date_text,
     snapshot_label,
 )
-from gridledger.functions.checks import guard, sized_broadcast, ratio
+from gridledger.functions.checks import guard, ratio
 
 __all__ = [
     "LABEL_FORMAT",
@@ -34,6 +34,5 @@ __all__ = [
     "us_date_text",
     "snapshot_label",
     "guard",
-    "sized_broadcast",
     "ratio",
 ]

@@ -1,13 +1,10 @@
-"""Guards that fail a query on bad input, and size-checked broadcasts."""
+"""Guards that fail a query on bad input, and safe division."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (plant register, instrument map) are broadcast only below this.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def guard(df: DataFrame, bad: Column, message: str) -> DataFrame:
     """Fail the query when any row meets ``bad``.
@@ -17,20 +14,6 @@ def guard(df: DataFrame, bad: Column, message: str) -> DataFrame:
     return df.where(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message))).otherwise(F.lit(True)))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, cache: bool = False) -> DataFrame:
-    """Broadcast a small table after checking its size.
-
-    Counting stops at ``max_rows + 1`` rows. Larger tables are returned as
-    they are and join by shuffle. ``cache`` keeps a derived table (such as a
-    per-file aggregate) in memory, so the broadcast does not compute it again;
-    lost cached blocks are recomputed from lineage.
-    """
-    if cache:
-        df = df.cache()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ratio(num, den) -> Column:
     """num / den as double; NULL when either is NULL or den is 0."""
     n = (F.col(num) if isinstance(num, str) else num).cast("double")

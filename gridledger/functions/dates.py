@@ -25,15 +25,11 @@ def _col(c) -> Column:
 def _label_parsed(lab: Column) -> Column:
     """The label as a zone-less timestamp when it is exactly LABEL_FORMAT, else NULL.
 
-    The fixed width and separator positions pin every field to its
-    LABEL_FORMAT width; the cast then checks digits and ranges. This is as
+    Digits and separators must stand where LABEL_FORMAT has them; the cast
+    then checks the ranges. This is as
     strict as parsing with the pattern and several times cheaper.
     """
-    shaped = (
-        (F.length(lab) == 19) & F.substring(lab, 1, 1).between("0", "9")
-        & (F.substring(lab, 5, 1) == "-") & (F.substring(lab, 8, 1) == "-") & (F.substring(lab, 11, 1) == " ")
-        & (F.substring(lab, 14, 1) == ":") & (F.substring(lab, 17, 1) == ":")
-    )
+    shaped = F.translate(lab, "123456789", "000000000") == "0000-00-00 00:00:00"
     return F.when(shaped, lab.try_cast("timestamp_ntz"))
 
 

@@ -47,7 +47,7 @@ def peak_offpeak_pairs(spark: SparkSession, points: DataFrame, instruments: list
     """Peak and off-peak prices of each power hub side by side, with their spread.
 
     A pair is a peak instrument and the off-peak instrument whose hub is the
-    peak hub plus ' Off-Peak'. A full outer pairing, computed as one
+    peak hub plus ' Off-Peak'; hubs with only one of them are left out. A full outer pairing, computed as one
     conditional aggregation.
     """
     peaks = {i.hub: i for i in instruments if i.feed == "power" and i.role == "peak"}
@@ -59,6 +59,8 @@ def peak_offpeak_pairs(spark: SparkSession, points: DataFrame, instruments: list
             sides.append((i.column_name, i.hub, "peak"))
         elif i.role == "off_peak" and i.hub.endswith(" Off-Peak") and i.hub[: -len(" Off-Peak")] in peaks:
             sides.append((i.column_name, i.hub[: -len(" Off-Peak")], "off_peak"))
+    paired = {hub for _, hub, side in sides if side == "off_peak"}
+    sides = [side for side in sides if side[1] in paired]
     pairs = spark.createDataFrame(sides, "series string, hub string, side string")
     # One row per configured power instrument.
     p = points.where(F.col("feed") == "power").join(F.broadcast(pairs), "series")

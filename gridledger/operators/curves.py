@@ -11,8 +11,6 @@ from gridledger.functions import guard, us_date_text
 from gridledger.sources.ledger import FEED_PREFIXES, feed_files, file_dates, resolve_dates
 
 CURVE_KEY = ["trade_date", "strip"]
-# The instrument map is configuration; more rows than this is a mistake, not data.
-MAX_INSTRUMENTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,18 +26,15 @@ class Instrument:
 def instrument_list(instruments: DataFrame, feed: str | None = None) -> list[Instrument]:
     """The configured instruments, in column order, for building output columns."""
     df = instruments if feed is None else instruments.where(F.col("feed") == feed)
-    rows = df.limit(MAX_INSTRUMENTS + 1).collect()
-    if len(rows) > MAX_INSTRUMENTS:
-        raise ValueError("instrument map is too large to be a configuration table")
-    out = [Instrument(r.column_name, r.hub, r.product, r.feed, r.role, int(r.position)) for r in rows]
+    out = [Instrument(r.column_name, r.hub, r.product, r.feed, r.role, int(r.position)) for r in df.collect()]
     return sorted(out, key=lambda i: (i.feed != "power", i.position))
 
 
 def instrument_frame(spark: SparkSession, inst: list[Instrument]) -> DataFrame:
-    """The configured instruments as a small local table, broadcast (its size is bounded by MAX_INSTRUMENTS)."""
+    """The configured instruments as a local table; Spark knows its size and chooses the join."""
     rows = [(i.feed, i.hub, i.product, i.column_name, i.role, i.position) for i in inst]
     schema = "feed string, hub string, product string, series string, role string, position int"
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES,
@@ -115,16 +110,19 @@ def primary_key(trade_date="trade_date", strip="strip"):
 
 
 def pivot_curves(winners: DataFrame, instruments: list[Instrument], expiry_of: str | None = None,
-                 keys: tuple[str, ...] = ("feed", "trade_date", "strip")) -> DataFrame:
+                 keys: tuple[str, ...] = ("feed", "trade_date", "strip"), with_source: bool = False) -> DataFrame:
     """Wide curves: one row per key, one price column per instrument in map order.
 
     A conditional aggregation over the winners (like a pivot with listed
     values), grouped by the key the winners are already partitioned on.
-    ``expiry_of`` names the instrument whose expiry becomes ``<name>_expiration``.
+    ``expiry_of`` names the instrument whose expiry becomes ``<name>_expiration``;
+    ``with_source`` adds the winning file's time and name as ``src``.
     """
     aggs = [F.max(F.when(F.col("series") == i.column_name, F.col("price"))).alias(i.column_name) for i in instruments]
     if expiry_of:
         aggs.append(F.max(F.when(F.col("series") == expiry_of, F.col("expiry"))).alias(f"{expiry_of}_expiration"))
+    if with_source:
+        aggs.append(F.max(F.struct("file_mtime", "source_file")).alias("src"))
     return winners.groupBy(*keys).agg(*aggs)
 
 
@@ -140,12 +138,7 @@ def feed_curves(ledger: DataFrame, instruments: DataFrame, feed: str, with_sourc
     benchmark = next((i.column_name for i in inst if i.role == "benchmark"), None)
     lines = mapped_lines(ledger, instruments, inst=inst)
     winners = winning_lines(lines)
-    wide = pivot_curves(winners, inst, expiry_of=benchmark)
-    if with_source:
-        src = winners.groupBy("feed", "trade_date", "strip").agg(
-            F.max(F.struct("file_mtime", "source_file")).alias("src")
-        )
-        wide = wide.join(src, ["feed", "trade_date", "strip"])
+    wide = pivot_curves(winners, inst, expiry_of=benchmark, with_source=with_source)
     cols = ["trade_date", "strip"] + [i.column_name for i in inst]
     if benchmark:
         cols.append(f"{benchmark}_expiration")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions import parse_feed_date, sized_broadcast
+from gridledger.functions import parse_feed_date
 from gridledger.functions.dates import parse_iso_date, parse_us_date
 from gridledger.sources.ledger import CORRECTED_MARKER, FEED_PREFIXES, feed_files, file_trade_dates, resolved_ledger
 
@@ -68,7 +68,7 @@ def ledger_key_violations(ledger: DataFrame, instruments: DataFrame) -> DataFram
         (F.count_distinct("settlement_price")
          + F.max(F.when(F.col("settlement_price").isNull(), 1).otherwise(0))).alias("distinct_prices"),
     ).where((F.col("rows") > 1) | F.col("strip").isNull())
-    imap = sized_broadcast(instruments.select("hub", "product").distinct().withColumn("mapped", F.lit(True)))
+    imap = instruments.select("hub", "product").distinct().withColumn("mapped", F.lit(True))
     j = g.join(imap, ["hub", "product"], "left")
     return j.select(
         "source_file", *LINE_IDENTITY, "rows", F.col("distinct_prices").cast("long").alias("distinct_prices"),
@@ -84,7 +84,7 @@ def ledger_unmapped_instruments(ledger: DataFrame, instruments: DataFrame,
     g = rows.groupBy("feed", "hub", "product").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files")
     )
-    unmapped = g.join(sized_broadcast(imap.select("feed", "hub", "product")), ["feed", "hub", "product"], "left_anti")
+    unmapped = g.join(imap.select("feed", "hub", "product"), ["feed", "hub", "product"], "left_anti")
     norm = imap.select(
         "feed",
         F.lower(F.trim("hub")).alias("nhub"),
@@ -92,7 +92,7 @@ def ledger_unmapped_instruments(ledger: DataFrame, instruments: DataFrame,
         "column_name",
     ).groupBy("feed", "nhub", "nproduct").agg(F.min("column_name").alias("near_match"))
     j = unmapped.join(
-        sized_broadcast(norm),
+        norm,
         (unmapped["feed"] == norm["feed"])
         & (F.lower(F.trim(unmapped["hub"])) == norm["nhub"])
         & (F.lower(F.trim(unmapped["product"])) == norm["nproduct"]),
@@ -118,9 +118,9 @@ def corrected_file_diff(ledger: DataFrame) -> DataFrame:
         *[F.col(c).alias("c_" + c) for c in LINE_IDENTITY],
         F.col("settlement_price").alias("corrected_price"),
     )
-    # One row per corrected report: size-checked before it is broadcast to find the originals.
+    # One row per corrected report.
     pairs = corrected.select(F.col("c_file").alias("p_file"), F.col("o_name").alias("p_name")).distinct()
-    originals = lines.join(sized_broadcast(pairs, cache=True), F.col("source_file") == F.col("p_name")).select(
+    originals = lines.join(pairs, F.col("source_file") == F.col("p_name")).select(
         F.col("p_file").alias("o_file"), *[F.col(c).alias("o_" + c) for c in LINE_IDENTITY],
         F.col("settlement_price").alias("original_price"),
     )

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.functions import sized_broadcast
 from gridledger.session import apply_job_settings
 from gridledger.sources.tables import read_table
 
@@ -44,8 +43,7 @@ class Inputs:
 
     @cached_property
     def plants(self) -> DataFrame:
-        """The plant register, broadcast after one size check per input folder."""
-        return sized_broadcast(self.table("plants"))
+        return self.table("plants")
 
     @property
     def instruments(self) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions import snapshot_label
+from gridledger.functions import label_time, snapshot_label
 from gridledger.operators import curves, feed
 from gridledger.operators import settlement as settle_ops
 from gridledger.operators.ledger_checks import select_feed_files
@@ -39,6 +39,15 @@ def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> Data
     return insert_new(spark, responses, path, ["response_id"], "requested_at", grain="day")
 
 
+def _delivered(revenue: DataFrame, generation: DataFrame) -> DataFrame:
+    """When and in which workbook each plant day was last delivered: the version of its settlement."""
+    rows = revenue.select("plant_id", "interval_label", "received_at", "source_file").unionByName(
+        generation.select("plant_id", "interval_label", "received_at", "source_file"))
+    days = rows.withColumn("date", F.to_date(label_time("interval_label"))).where("date IS NOT NULL")
+    last = days.groupBy("plant_id", "date").agg(F.max(F.struct("received_at", "source_file")).alias("last"))
+    return last.select("plant_id", "date", "last.received_at", "last.source_file")
+
+
 def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: DataFrame, responses: DataFrame,
                        plants: DataFrame, out_dir: str) -> DataFrame:
     """Settle every workbook and response, export the rows and upsert the daily history.
@@ -46,13 +55,17 @@ def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: Data
     Outputs under ``out_dir``: landed_responses, export (CSV with header),
     history (keyed by plant_id and date), consumed_workbooks (for clean-up)
     and quarantine (workbooks failing the pre-settlement checks, with
-    reasons, written apart from the settled rows).
+    reasons, written apart from the settled rows). A stored day is replaced
+    only by a workbook that arrived no earlier, so the order of loads doesn't
+    matter.
     """
     write_list(quarantine_workbooks(revenue, generation), os.path.join(out_dir, "quarantine"))
     landed = land_responses(spark, responses, os.path.join(out_dir, "landed_responses"))
-    daily = settle_ops.daily_settlement(revenue, generation, landed, plants).checkpoint(eager=True)
-    export_csv(daily, os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
-    history = upsert(spark, daily, os.path.join(out_dir, "history"), SETTLEMENT_KEYS, "date")
+    daily = settle_ops.daily_settlement(revenue, generation, landed, plants).join(
+        _delivered(revenue, generation), SETTLEMENT_KEYS, "left").checkpoint(eager=True)
+    export_csv(daily.select(*settle_ops.SETTLEMENT_COLUMNS), os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
+    history = upsert(spark, daily, os.path.join(out_dir, "history"), SETTLEMENT_KEYS, "date",
+                     version=["received_at", "source_file"])
     consumed = revenue.select("source_file").unionByName(generation.select("source_file")).distinct()
     write_list(consumed, os.path.join(out_dir, "consumed_workbooks"))
     return history.select(*settle_ops.SETTLEMENT_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions import parse_feed_date, sized_broadcast
+from gridledger.functions import parse_feed_date
 
 # Report files of each feed are recognised by these name prefixes (exact, case-sensitive).
 FEED_PREFIXES = {"power": "icecleared_power", "gas": "icecleared_gas"}
@@ -48,9 +48,8 @@ def file_trade_dates(rows: DataFrame) -> DataFrame:
 
 
 def file_dates(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> DataFrame:
-    """One row per report file with its own trade date, size-checked and ready to broadcast."""
-    files = file_trade_dates(feed_files(ledger, prefixes)).select("source_file", "file_trade_date")
-    return sized_broadcast(files, cache=True)
+    """One row per report file with its own trade date."""
+    return file_trade_dates(feed_files(ledger, prefixes)).select("source_file", "file_trade_date")
 
 
 def resolve_dates(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -71,8 +70,7 @@ def resolved_ledger(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES)
     Adds: feed, trade_day (resolved trade date), strip_day, expiry_day. A
     ledger that is already resolved is returned as it is, so one resolution
     can feed several curves. The per-file dates (one row per report file) are
-    joined back as a size-checked broadcast, so the ledger itself is never
-    shuffled here.
+    joined back on the file name.
     """
     if "trade_day" in ledger.columns:
         return ledger

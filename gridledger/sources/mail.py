@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions import sized_broadcast
-
 WORKBOOK_SUFFIX = ".xlsx"
 REVISION_MARKER = "_rev"
 
@@ -17,12 +15,12 @@ def latest_attachment(mail: DataFrame) -> DataFrame:
     Replies count; when the latest message has no attachment both attachment
     columns are NULL rather than falling back to an older message. The
     latest message of each folder is found without touching attachment
-    bytes (one small row per folder, size-checked and broadcast); only then
-    are the chosen messages' first attachments read, map-side.
+    bytes (one small row per folder); only then are the chosen messages'
+    first attachments read.
     """
     latest = mail.groupBy("folder").agg(F.max(F.struct("received_at", "message_id")).alias("m")).select(
         "folder", F.col("m.received_at").alias("received_at"), F.col("m.message_id").alias("message_id"))
-    chosen = mail.join(sized_broadcast(latest, cache=True), ["folder", "received_at", "message_id"])
+    chosen = mail.join(latest, ["folder", "received_at", "message_id"])
     first = chosen.select(
         "folder", "message_id", "received_at",
         F.try_element_at("attachments", F.lit(1)).alias("a"),

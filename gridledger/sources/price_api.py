@@ -3,16 +3,17 @@
 The caller passes the function that performs one HTTP request, so
 endpoints and credentials stay outside the library. Requests are spread
 over a bounded number of partitions (the number of concurrent callers, to
-respect the API's rate limit). Each attempt gets a deterministic
-response_id derived from the request and attempt number, so a retried task
-reproduces the same ids and landing keyed by response_id stores each
-attempt once.
+respect the API's rate limit). Each attempt gets a response_id derived from
+the run, the request and the attempt number: a retried task reproduces the
+same ids, so landing keyed by response_id stores each attempt once, while a
+later run of the same request gets new ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -47,8 +48,8 @@ def request_chunks(plan: DataFrame, days_per_request: int) -> DataFrame:
     ).distinct()
 
 
-def _response_id(start: str, end: str, locations: str, attempt: int) -> int:
-    return xxhash.xxh64_intdigest(f"{start}|{end}|{locations}|{attempt}") & 0x7FFFFFFFFFFFFFFF
+def _response_id(run: str, start: str, end: str, locations: str, attempt: int) -> int:
+    return xxhash.xxh64_intdigest(f"{run}|{start}|{end}|{locations}|{attempt}") & 0x7FFFFFFFFFFFFFFF
 
 
 def fetch_responses(requests: DataFrame, fetch: Fetch, max_attempts: int = 3, callers: int = 4) -> DataFrame:
@@ -58,17 +59,22 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, max_attempts: int = 3, ca
     location_ids. Output rows follow the price_responses schema.
     """
 
+    run_id = uuid.uuid4().hex
+
+    def now() -> dt.datetime:
+        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for start, end, locations in zip(batch["start_date"], batch["end_date"], batch["location_ids"]):
+                out = []
                 for attempt in range(1, max_attempts + 1):
                     status, body = fetch(start, end, locations)
-                    out.append((_response_id(start, end, locations, attempt), dt.datetime.now(), start, end,
+                    out.append((_response_id(run_id, start, end, locations, attempt), now(), start, end,
                                 locations, int(status), body if body is not None else ""))
                     if status == 200:
                         break
-            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+                yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     spread = requests.select("start_date", "end_date", "location_ids").repartition(callers)
     return spread.mapInPandas(run, RESPONSE_SCHEMA)

@@ -23,23 +23,16 @@ BODY_SCHEMA = T.StructType([
 
 
 def successful(responses: DataFrame) -> DataFrame:
-    """Status-200 responses, spread over the cluster's cores before their bodies are parsed.
-
-    Responses are few, large rows; a small response table can arrive in one
-    or two partitions, which would parse every body on one core. Only then
-    are the rows redistributed round-robin; a large input keeps its own
-    partitioning and pays no shuffle.
-    """
-    ok = responses.where(F.col("status_code") == 200)
-    cores = ok.sparkSession.sparkContext.defaultParallelism
-    if ok.rdd.getNumPartitions() < cores:
-        ok = ok.repartition(cores)
-    return ok
+    """Status-200 responses, dealt evenly: they are few, large rows, and parsing their bodies is the work."""
+    return responses.where(F.col("status_code") == 200).repartition("response_id")
 
 
 def parsed_body(body="body"):
-    """The body parsed with the declared schema; a body that is not JSON fails the query."""
-    return F.from_json(F.col(body), BODY_SCHEMA, {"mode": "FAILFAST"})
+    """The body parsed with the declared schema; a body that is not one JSON object fails the query."""
+    text = F.trim(F.col(body))
+    whole = text.startswith("{") & text.endswith("}")
+    checked = F.when(whole, text).otherwise(F.raise_error(F.lit("a successful price response is not a JSON object")))
+    return F.from_json(F.when(F.col(body).isNotNull(), checked), BODY_SCHEMA, {"mode": "FAILFAST"})
 
 
 def price_records(responses: DataFrame, *carry: str) -> DataFrame:
@@ -95,9 +88,8 @@ def plant_price_records(responses: DataFrame, plants: DataFrame) -> DataFrame:
 
     The response metadata is paired with the plant register before any body
     is parsed: each response's location list is exploded and joined to the
-    plants on node_location (the register is broadcast after a size check by
-    the caller). Only then are the bodies parsed, so no record-level shuffle
-    is needed to find a record's plant.
+    plants on node_location. Only then are the bodies parsed, so no
+    record-level shuffle is needed to find a record's plant.
     Columns: plant_id, role ('node' or 'hub'), response_id, requested_at,
     record_no, location, date, instant, rt_lmp.
     """
