@@ -6,12 +6,14 @@ from gridledger.functions.dates import (
     label_day,
     label_is_valid,
     label_time,
+    market_hours,
     month_start,
     next_month_start,
     parse_feed_date,
     parse_instant,
     parse_iso_date,
     parse_us_date,
+    serial_date_text,
     to_market_time,
     us_date_text,
     snapshot_label,
@@ -24,12 +26,14 @@ __all__ = [
     "label_day",
     "label_is_valid",
     "label_time",
+    "market_hours",
     "month_start",
     "next_month_start",
     "parse_feed_date",
     "parse_instant",
     "parse_iso_date",
     "parse_us_date",
+    "serial_date_text",
     "to_market_time",
     "us_date_text",
     "snapshot_label",

@@ -73,6 +73,13 @@ def parse_feed_date(text) -> Column:
         t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, FEED_DATE_FORMATS[1]))
 
 
+def serial_date_text(text) -> Column:
+    """A spreadsheet's day number (45000 is 2023-03-15) as yyyy-MM-dd; any other text as it is."""
+    t = _col(text)
+    day = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(t.try_cast("double")).cast("int"))
+    return F.when(t.rlike(r"^\d+(\.\d+)?$"), F.date_format(day, "yyyy-MM-dd")).otherwise(t)
+
+
 def parse_instant(text) -> Column:
     """ISO text with an offset (e.g. 2023-03-01T01:00:00.000-06:00) as a UTC instant."""
     return _col(text).cast("timestamp")
@@ -87,6 +94,19 @@ def to_market_time(instant, zone: str = MARKET_ZONE) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(instant))
 
 
+def market_hours(wall, zone: str = MARKET_ZONE) -> tuple[Column, Column]:
+    """The instants at which the market's clock shows the full hour of a zone-less wall time.
+
+    They are equal but for the hour that the clock repeats in autumn, and NULL
+    for the hour that it skips in spring.
+    """
+    hour = F.date_trunc("hour", _col(wall)).cast("timestamp_ntz")
+    first = F.convert_timezone(F.lit(zone), F.current_timezone(), hour).cast("timestamp")
+    shows = lambda instant: to_market_time(instant, zone) == hour
+    second = first + F.expr("INTERVAL 1 HOUR")
+    return F.when(shows(first), first), F.when(shows(second), second).when(shows(first), first)
+
+
 def month_start(d) -> Column:
     return F.trunc(_col(d), "month")
 

@@ -68,15 +68,13 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     The latest file with a mapped line for a key wins (file_mtime, then
     source_file). Verbatim copies (same sheet_row) collapse; one instrument
     quoted on two sheet rows of one file for one strip fails the query,
-    whatever trade dates the rows carry. The lines are shuffled once, by
-    (feed, strip): the per-line aggregation, the duplicate check per file and
-    series, the winner window per curve key and any pivot by curve key are
-    all keyed by supersets of it and add no shuffle. Report lines are small
-    (a strip is quoted once per instrument per report), so the number of
-    strips bounds parallelism, not memory.
+    whatever trade dates the rows carry. The lines are shuffled by file and
+    strip for the checks within a report, then by trade date and strip for the
+    winner and any later pivot. Both keys grow in number with the reports, so
+    no task's share grows with the history.
     """
     keyed = lines.where(F.col("trade_date").isNotNull() & F.col("strip").isNotNull())
-    keyed = keyed.repartition("feed", "strip")
+    keyed = keyed.repartition("source_file", "strip")
     # role and position follow from series; grouping by them keeps this a hash aggregation.
     per_line = keyed.groupBy("feed", "trade_date", "strip", "source_file", "file_mtime", "series", "role",
                              "position").agg(
@@ -93,7 +91,8 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     )
     file_rank = F.struct("file_mtime", "source_file")
     w = Window.partitionBy("feed", "trade_date", "strip")
-    return checked.withColumn("winner", F.max(file_rank).over(w)).where(file_rank == F.col("winner")).drop(
+    by_curve = checked.repartition("trade_date", "strip")
+    return by_curve.withColumn("winner", F.max(file_rank).over(w)).where(file_rank == F.col("winner")).drop(
         "winner", "first_row", "last_row", "quotes"
     )
 

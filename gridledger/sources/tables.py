@@ -71,6 +71,17 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("content", T.BinaryType()),
         ]))),
     ]),
+    "plant_workbooks": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("plant_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
+    "report_workbooks": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_mtime", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     "instrument_map": T.StructType([
         T.StructField("column_name", T.StringType()),
         T.StructField("hub", T.StringType()),

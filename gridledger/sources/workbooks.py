@@ -2,10 +2,11 @@
 
 Spark has no Excel source, so the bytes of each workbook (from a
 ``binaryFile`` scan of a folder, or from mail attachments) are decoded by a
-small zip and XML reader inside ``mapInPandas``: shared and inline strings,
+small zip and XML reader inside ``mapInArrow``: shared and inline strings,
 numbers, booleans, cached formula values and sparse cells. Python emits each
-row as a header-to-text map; choosing columns and typing them is left to
-Spark (``typed_sheet``), so values are validated JVM-side.
+row as a header-to-text map, one workbook at a time; choosing columns and
+typing them is left to Spark (``typed_sheet``), so values are validated
+JVM-side.
 """
 
 from __future__ import annotations
@@ -15,17 +16,21 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridledger.functions import guard, serial_date_text
+from gridledger.sources.tables import PRICE
+
 # The decoder runs in Python workers; ship its code with the task so that
-# executors need only pandas and the standard library, not this package.
+# executors need only pyarrow and the standard library, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NS = {
@@ -35,13 +40,15 @@ _NS = {
 }
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-DECODED_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("source_mtime", T.TimestampNTZType()),
-    T.StructField("sheet", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
-])
+# What decoding adds to the columns of a file: its rows, or why it can't be used.
+DECODED_COLUMNS = {
+    "sheet": ("string", pa.string()),
+    "sheet_no": ("int", pa.int32()),
+    "row_no": ("int", pa.int32()),
+    "cells": ("map<string,string>", pa.map_(pa.string(), pa.string())),
+    "problem": ("string", pa.string()),
+}
+BROKEN_FILE = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ValueError, IndexError, ElementTree.ParseError)
 
 
 def _column_index(letters: str) -> int:
@@ -55,8 +62,28 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
-    """Yield (sheet name, Excel row number, cell texts by column) for every row of every sheet."""
+def _cell_texts(row, shared: list[str]) -> list[str | None]:
+    """The texts of a row's cells by column; cells that the file leaves out are None."""
+    cells: dict[int, str | None] = {}
+    for c in row.findall("m:c", _NS):
+        ref = _CELL_REF.match(c.get("r", ""))
+        col = _column_index(ref.group(1)) if ref else len(cells)
+        kind = c.get("t")
+        v = c.find("m:v", _NS)
+        if kind == "s" and v is not None:
+            cells[col] = shared[int(v.text)]
+        elif kind == "inlineStr":
+            is_ = c.find("m:is", _NS)
+            cells[col] = _text(is_) if is_ is not None else None
+        elif kind == "b" and v is not None:
+            cells[col] = "true" if v.text == "1" else "false"
+        else:
+            cells[col] = v.text if v is not None else None
+    return [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+
+
+def workbook_sheets(content: bytes) -> Iterator[tuple[str, list[tuple[int | None, list[str | None]]]]]:
+    """Yield (name, rows) of every sheet in the workbook's own order; a row is its Excel number and cell texts."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared: list[str] = []
@@ -66,58 +93,86 @@ def sheet_rows(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for rel in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("p:Relationship", _NS):
-                rels[rel.get("Id")] = posixpath.normpath(posixpath.join("xl", rel.get("Target").lstrip("/")))
+                rels[rel.get("Id")] = posixpath.normpath(posixpath.join("/xl", rel.get("Target"))).lstrip("/")
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         for sheet in book.findall("m:sheets/m:sheet", _NS):
-            target = rels.get(sheet.get(f"{{{_NS['r']}}}id"))
-            if not target or target not in names:
-                continue
-            root = ElementTree.fromstring(z.read(target))
-            for row in root.findall("m:sheetData/m:row", _NS):
-                cells: dict[int, str | None] = {}
-                for c in row.findall("m:c", _NS):
-                    ref = _CELL_REF.match(c.get("r", ""))
-                    col = _column_index(ref.group(1)) if ref else len(cells)
-                    kind = c.get("t")
-                    v = c.find("m:v", _NS)
-                    if kind == "s" and v is not None:
-                        cells[col] = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        is_ = c.find("m:is", _NS)
-                        cells[col] = _text(is_) if is_ is not None else None
-                    elif kind == "b" and v is not None:
-                        cells[col] = "true" if v.text == "1" else "false"
-                    else:
-                        cells[col] = v.text if v is not None else None
-                width = max(cells) + 1 if cells else 0
-                row_no = int(row.get("r")) if row.get("r") else None
-                yield sheet.get("name"), row_no, [cells.get(i) for i in range(width)]
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for source_file, mtime, content in zip(batch["source_file"], batch["source_mtime"], batch["content"]):
-            headers: dict[str, list[str | None]] = {}
-            for sheet, row_no, values in sheet_rows(bytes(content)):
-                if sheet not in headers:
-                    headers[sheet] = values
-                    continue
-                names = headers[sheet]
-                cells = {names[i]: values[i] if i < len(values) else None
-                         for i in range(len(names)) if names[i] is not None}
-                out.append((source_file, mtime, sheet, row_no, cells))
-        yield pd.DataFrame(out, columns=[f.name for f in DECODED_SCHEMA.fields])
+            target, rows = rels.get(sheet.get(f"{{{_NS['r']}}}id")), []
+            if target in names:
+                root = ElementTree.fromstring(z.read(target))
+                rows = [(int(row.get("r")) if row.get("r") else None, _cell_texts(row, shared))
+                        for row in root.findall("m:sheetData/m:row", _NS)]
+            yield sheet.get("name"), rows
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def sheet_rows(content: bytes) -> Iterator[tuple[str, int | None, list[str | None]]]:
+    """Yield (sheet name, Excel row number, cell texts by column) for every row of every sheet."""
+    for name, rows in workbook_sheets(content):
+        for row_no, values in rows:
+            yield name, row_no, values
+
+
+def _decoded_rows(content: bytes | None, layout: dict[str, list[str]] | None) -> list[tuple]:
+    """DECODED_COLUMNS of one workbook; a single row with the problem if it isn't one or lacks part of ``layout``."""
+    def unusable(problem: str) -> list[tuple]:
+        return [(None, None, None, None, problem)]
+
+    try:
+        sheets = list(workbook_sheets(content or b""))
+    except BROKEN_FILE:
+        return unusable("not a workbook")
+    headers = {name: rows[0][1] if rows else [] for name, rows in sheets}
+    for name, columns in (layout or {}).items():
+        if name not in headers:
+            return unusable(f"no sheet '{name}'")
+        lacking = [c for c in columns if c not in headers[name]]
+        if lacking:
+            return unusable(f"no column '{lacking[0]}' in sheet '{name}'")
+    out = []
+    for number, (name, rows) in enumerate(sheets, start=1):
+        if layout is not None and name not in layout:
+            continue
+        for row_no, values in rows[1:]:
+            cells = {header: values[i] or None if i < len(values) else None
+                     for i, header in enumerate(headers[name]) if header is not None}
+            out.append((name, number, row_no, list(cells.items()), None))
+    return out
+
+
+def _decoder(layout: dict[str, list[str]] | None):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = pa.Table.from_batches([batch])
+            about = files.drop_columns(["content"])
+            for i in range(len(files)):
+                rows = _decoded_rows(files["content"][i].as_py(), layout)
+                if rows:
+                    out = about.take(pa.array([i] * len(rows)))
+                    for (name, (_, kind)), values in zip(DECODED_COLUMNS.items(), zip(*rows)):
+                        out = out.append_column(name, pa.array(values, kind))
+                    yield from out.to_batches()
+
+    return decode
+
+
+def scan_workbooks(files: DataFrame, layout: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows of every sheet of every workbook, the first row of a sheet being its header.
 
-    ``files`` has source_file, source_mtime and content (bytes). Output:
-    source_file, source_mtime, sheet, row_no (Excel row number) and cells
-    (header to text).
+    ``files`` has content (the bytes) and any columns that describe a file;
+    those are repeated on its rows. Added: sheet, sheet_no (place in the
+    workbook, from 1), row_no (Excel row number), cells (header to text; empty
+    cells are NULL) and problem. A file that isn't a workbook, or lacks a sheet
+    or column that ``layout`` (sheet to columns) asks for, gives one row that
+    holds nothing but its problem. With a layout, other sheets are left out.
     """
-    return files.select("source_file", "source_mtime", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    about = [f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema.fields if f.name != "content"]
+    added = [f"{name} {kind}" for name, (kind, _) in DECODED_COLUMNS.items()]
+    return files.mapInArrow(_decoder(layout), ", ".join(about + added))
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Like ``scan_workbooks``, but a file that isn't a workbook fails the query."""
+    rows = scan_workbooks(files)
+    return guard(rows, F.col("problem").isNotNull(), "a file is not a workbook").drop("problem")
 
 
 def typed_sheet(decoded: DataFrame, sheet: str, columns: dict[str, tuple[str, T.DataType]]) -> DataFrame:
@@ -162,7 +217,7 @@ def settlement_sheets(decoded: DataFrame) -> DataFrame:
     Columns: source_file, source_mtime, sheet ('revenue' or 'generation'),
     row_no, interval_label, value (decimal(18,6)).
     """
-    price = T.DecimalType(18, 6)
+    price = PRICE
     rev = typed_sheet(decoded, REVENUE_SHEET, {LABEL_HEADER: ("interval_label", T.StringType()),
                                                REVENUE_HEADER: ("value", price)})
     gen = typed_sheet(decoded, GENERATION_SHEET, {LABEL_HEADER: ("interval_label", T.StringType()),
@@ -170,3 +225,38 @@ def settlement_sheets(decoded: DataFrame) -> DataFrame:
     cols = ["source_file", "source_mtime", "sheet", "row_no", "interval_label", "value"]
     return rev.withColumn("sheet", F.lit("revenue")).select(*cols).unionByName(
         gen.withColumn("sheet", F.lit("generation")).select(*cols))
+
+
+# What a settlement workbook must hold to be settled.
+SETTLEMENT_LAYOUT = {REVENUE_SHEET: [LABEL_HEADER, REVENUE_HEADER], GENERATION_SHEET: [LABEL_HEADER, GENERATION_HEADER]}
+
+
+def workbook_intervals(rows: DataFrame) -> DataFrame:
+    """Interval rows of both sheets of scanned settlement workbooks, files with problems left out.
+
+    ``rows`` also carries source_file, plant_id and received_at of each file.
+    Columns: source_file, sheet ('revenue' or 'generation'), sheet_row,
+    plant_id, interval_label, value, received_at.
+    """
+    is_revenue, cells = F.col("sheet") == REVENUE_SHEET, F.col("cells")
+    value = F.when(is_revenue, cells[REVENUE_HEADER]).otherwise(cells[GENERATION_HEADER])
+    return rows.where(F.col("problem").isNull() & F.col("sheet").isin(REVENUE_SHEET, GENERATION_SHEET)).select(
+        "source_file", F.when(is_revenue, "revenue").otherwise("generation").alias("sheet"),
+        F.col("row_no").alias("sheet_row"), "plant_id", cells[LABEL_HEADER].alias("interval_label"),
+        value.cast(PRICE).alias("value"), "received_at")
+
+
+def report_lines(rows: DataFrame) -> DataFrame:
+    """Lines of settlement report workbooks, laid out like the cleared settlement reports.
+
+    Only a workbook's first sheet counts. Date cells hold day numbers; they
+    become text like the dates that some reports write out. ``rows`` also
+    carries source_file and file_mtime of each file.
+    """
+    cells = F.col("cells")
+    return rows.where("sheet_no = 1").select(
+        "source_file", "file_mtime", F.col("row_no").alias("sheet_row"),
+        serial_date_text(cells["TRADE DATE"]).alias("trade_date"), cells["HUB"].alias("hub"),
+        cells["PRODUCT"].alias("product"), serial_date_text(cells["STRIP"]).alias("strip"),
+        cells["SETTLEMENT PRICE"].cast(PRICE).alias("settlement_price"),
+        serial_date_text(cells["EXPIRATION DATE"]).alias("expiration_date"))

@@ -33,12 +33,14 @@ def test_no_python_cartesian_or_unpartitioned_window(spark, sf0001, label, fn):
         assert window.strip(), f"{label}: window without partitionBy"
 
 
-def test_curve_alignment_shuffles_lines_once_and_never_joins_by_shuffle(spark, sf0001):
+def test_curve_alignment_shuffles_by_keys_that_grow_with_the_history(spark, sf0001):
     df = curves.power_curves(spark, sf0001)
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     main = plan.split("InMemoryRelation")[0]
-    assert len(re.findall(r"Exchange hashpartitioning\(feed", main)) == 1
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", main)]
+    assert sorted(keys for keys in shuffles if "strip" in keys) == [["source_file", "strip"], ["trade_date", "strip"]] * (
+        main.count("== Initial Plan ==") + 1 if "== Initial Plan ==" in main else 1)
     assert "Window" in main
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
