@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions import month_start
 from gridledger.operators.curves import Instrument, mapped_lines, winning_lines
 
 
@@ -112,3 +113,20 @@ def curve_coverage(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
         (span - F.col("months")).cast("long").alias("gaps"),
         (F.col("first_strip") > expected_start).alias("starts_late"),
     )
+
+
+def curve_history_retention(ledger: DataFrame, instruments: DataFrame, full_months: int = 12) -> DataFrame:
+    """Which trade dates of the power and gas histories to keep: all recent ones, then only month-ends.
+
+    tier is 'full' in the month of the feed's latest trade date and the
+    months before it, ``full_months`` in all; before them 'month_end' for a
+    month's last trade date and 'drop' for the others. strips counts the
+    history's rows on the date. Windows see one row per trade date.
+    """
+    days = winning_lines(mapped_lines(ledger, instruments)).groupBy("feed", "trade_date").agg(
+        F.count_distinct("strip").alias("strips"))
+    latest = F.max("trade_date").over(Window.partitionBy("feed"))
+    month_end = F.max("trade_date").over(Window.partitionBy("feed", month_start("trade_date")))
+    tier = F.when(F.col("trade_date") >= F.add_months(month_start(latest), 1 - full_months), "full").when(
+        F.col("trade_date") == month_end, "month_end").otherwise("drop")
+    return days.select("feed", "trade_date", tier.alias("tier"), "strips")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions import month_start, next_month_start
+from gridledger.functions import month_start, next_month_start, ratio
 from gridledger.operators.curves import Instrument
 from gridledger.sources.ledger import resolved_ledger
 
@@ -140,12 +140,45 @@ def benchmark_expiry_report(ledger: DataFrame, expiries: DataFrame, benchmark_fe
     )
 
 
+def prompt_strip(benchmark: str) -> Column:
+    """The month after the trade date; for the benchmark one later once its contract expired (``with_roll`` rows)."""
+    start = next_month_start("trade_date")
+    return F.when((F.col("series") == benchmark) & F.col("rolled"), F.add_months(start, 1)).otherwise(start)
+
+
 def prompt_month_series(long: DataFrame, expiries: DataFrame, benchmark: str) -> DataFrame:
     """Front-month price per series and trade date; the benchmark moves one month on after expiry."""
-    start = next_month_start("trade_date")
     rows = with_roll(long, expiries)
-    target = F.when((F.col("series") == benchmark) & F.col("rolled"), F.add_months(start, 1)).otherwise(start)
-    priced = rows.withColumn("target", target).groupBy("series", "trade_date", "target").agg(
+    priced = rows.withColumn("target", prompt_strip(benchmark)).groupBy("series", "trade_date", "target").agg(
         F.max(F.when(F.col("strip") == F.col("target"), F.col("price"))).alias("price")
     )
     return priced.select("series", "trade_date", F.col("target").alias("strip"), "price")
+
+
+def daily_curve_report(long: DataFrame, expiries: DataFrame, benchmark: str) -> DataFrame:
+    """Each curve's prompt price, its change since the last settlement, and two forward averages.
+
+    prompt_change compares the same strip on the curve's previous trade date,
+    so a roll to a new prompt month is no price change. next_12 averages the
+    twelve months from the prompt on, next_year the next calendar year; both are
+    NULL unless all twelve months are priced.
+    """
+    quoted = Window.partitionBy("series", "strip").orderBy("trade_date")
+    before = F.lag(F.struct("trade_date", "price")).over(quoted)
+    rows = with_roll(long.withColumn("before", before), expiries).withColumn("prompt_strip", prompt_strip(benchmark))
+    is_prompt = F.col("strip") == F.col("prompt_strip")
+    january = F.add_months(F.trunc("trade_date", "year"), 12)
+
+    def year_from(first: Column) -> Column:
+        within = (F.col("strip") >= first) & (F.col("strip") < F.add_months(first, 12)) & (F.col("strip") == month_start("strip"))
+        price = F.when(within, F.col("price"))
+        return F.when(F.count(price) == 12, ratio(F.sum(price), F.count(price)))
+
+    days = rows.groupBy("series", "trade_date", "prompt_strip").agg(
+        F.max(F.when(is_prompt, F.col("price"))).alias("prompt_price"),
+        F.max(F.when(is_prompt, F.col("before"))).alias("before"),
+        year_from(F.col("prompt_strip")).alias("next_12"), year_from(january).alias("next_year"))
+    last_date = F.lag("trade_date").over(Window.partitionBy("series").orderBy("trade_date"))
+    change = F.when(F.col("before.trade_date") == last_date, F.col("prompt_price") - F.col("before.price"))
+    return days.select("trade_date", "series", "prompt_strip", "prompt_price", change.cast("decimal(18,6)").alias("prompt_change"),
+                       "next_12", "next_year")

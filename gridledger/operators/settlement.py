@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions import label_day, ratio, to_market_time
@@ -15,7 +15,7 @@ SETTLEMENT_COLUMNS = [
 ]
 
 
-def interval_rows(sheet: DataFrame, measure: str) -> DataFrame:
+def interval_rows(sheet: DataFrame, measure: str | Column) -> DataFrame:
     """Interval rows of a sheet with their day.
 
     '(All)' grand-total rows and blank labels are dropped wherever they
@@ -27,7 +27,7 @@ def interval_rows(sheet: DataFrame, measure: str) -> DataFrame:
     return rows.select(
         "plant_id", "source_file", "received_at",
         label_day(lab).alias("date"),
-        F.col(measure).alias("value"),
+        (F.col(measure) if isinstance(measure, str) else measure).alias("value"),
     )
 
 

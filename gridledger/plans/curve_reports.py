@@ -44,3 +44,9 @@ def curve_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape of each priced curve per trade date."""
     i = Inputs(spark, tables_dir)
     return ops.curve_coverage(i.ledger, i.instruments)
+
+
+def curve_history_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade dates of each curve history that stay in full, as month-ends or not at all."""
+    i = Inputs(spark, tables_dir)
+    return ops.curve_history_retention(i.ledger, i.instruments)

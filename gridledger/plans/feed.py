@@ -59,3 +59,9 @@ def prompt_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous front-month history per curve, the benchmark rolled after expiry."""
     c = CurveInputs(spark, tables_dir)
     return feed.prompt_month_series(c.long, c.expiries, c.benchmark)
+
+
+def daily_curve_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prompt price, its daily change and the forward averages of every curve."""
+    c = CurveInputs(spark, tables_dir)
+    return feed.daily_curve_report(c.long, c.expiries, c.benchmark)

@@ -8,6 +8,7 @@ QUERIES = [
     (curve_reports, "curve_day_change"), (curve_reports, "outright_gas_curves"),
     (curve_reports, "latest_curve_snapshot"), (curve_reports, "peak_offpeak_pairs"),
     (curve_reports, "latest_file_wins"), (curve_reports, "curve_coverage"),
+    (curve_reports, "curve_history_retention"),
     (ledger_checks, "select_feed_files"), (ledger_checks, "ledger_date_formats"),
     (ledger_checks, "ledger_trade_date_fill"), (ledger_checks, "ledger_key_violations"),
     (ledger_checks, "ledger_unmapped_instruments"), (ledger_checks, "corrected_file_diff"),

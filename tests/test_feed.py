@@ -4,7 +4,8 @@ from gridledger.plans import feed
 from gridledger.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows
 
-QUERIES = ["forward_strip", "model_feed", "carry_expired_prompt", "roll_prompt", "benchmark_expiry", "prompt_month_series"]
+QUERIES = ["forward_strip", "model_feed", "carry_expired_prompt", "roll_prompt", "benchmark_expiry", "prompt_month_series",
+           "daily_curve_report"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

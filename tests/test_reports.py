@@ -7,6 +7,7 @@ from tests.compare import assert_same_rows
 QUERIES = [
     (settlement, "month_to_date_settlement"), (settlement, "monthly_plant_summary"),
     (settlement, "fleet_daily_settlement"), (settlement, "realized_vs_hub"),
+    (settlement, "settlement_restatements"), (settlement, "negative_price_revenue"),
     (prices, "price_records"), (prices, "price_key_violations"), (prices, "failed_price_requests"),
     (prices, "price_request_plan"), (prices, "hub_daily_prices"), (prices, "price_hour_gaps"),
     (workbooks, "workbook_total_check"), (workbooks, "interval_label_validation"),
