@@ -19,8 +19,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from gridledger.sources.tables import SCHEMAS
 
@@ -78,3 +79,33 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, max_attempts: int = 3, ca
 
     spread = requests.select("start_date", "end_date", "location_ids").repartition(callers)
     return spread.mapInPandas(run, RESPONSE_SCHEMA)
+
+
+# Calls the API once for each row of (start_date, end_date, location_ids, attempt): the rows that got a reply, with
+# status_code and body added.
+Caller = Callable[[DataFrame], DataFrame]
+REQUEST = ["start_date", "end_date", "location_ids"]
+
+
+def live_calls(fetch: Fetch, callers: int = 4) -> Caller:
+    """Calls that ``fetch`` makes on executors, at most ``callers`` at a time."""
+    @pandas_udf("status_code int, body string")
+    def reply(start: pd.Series, end: pd.Series, locations: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([fetch(*request) for request in zip(start, end, locations)], columns=["status_code", "body"])
+
+    reply = reply.asNondeterministic()
+    text = [F.col(c).cast("string") for c in REQUEST]
+    return lambda requests: requests.repartition(callers).withColumn("reply", reply(*text)).select(*requests.columns, "reply.*")
+
+
+def recorded_calls(exchanges: DataFrame) -> Caller:
+    """Calls answered from recorded exchanges: a request's n-th call gets the n-th of its exchanges, if there is one."""
+    order = Window.partitionBy(*REQUEST).orderBy("exchange_id")
+    numbered = exchanges.withColumn("attempt", F.row_number().over(order))
+
+    def answered(requests: DataFrame) -> DataFrame:
+        asked = [F.col(f"r.{c}").cast("string") == F.col(f"x.{c}") for c in REQUEST]
+        same = asked[0] & asked[1] & asked[2] & (F.col("r.attempt") == F.col("x.attempt"))
+        return requests.alias("r").join(numbered.alias("x"), same).select("r.*", "x.exchange_id", "x.status_code", "x.body")
+
+    return answered

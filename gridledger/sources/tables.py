@@ -77,6 +77,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("content", T.BinaryType()),
     ]),
+    "price_exchanges": T.StructType([
+        T.StructField("exchange_id", T.LongType()),
+        T.StructField("start_date", T.StringType()),
+        T.StructField("end_date", T.StringType()),
+        T.StructField("location_ids", T.StringType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "report_workbooks": T.StructType([
         T.StructField("file_name", T.StringType()),
         T.StructField("file_mtime", T.TimestampNTZType()),
