@@ -121,7 +121,7 @@ def write_pages(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, roll
     rows = revisits.distinct().unionByName(pages.select(
         "page_id", F.sha2(html, 256).alias("digest"), F.lit(True).alias("is_page"), F.lit(None).cast("long").alias("refers_to"), "url", "html"))
     keys = ["shard", "page_id", "digest", "is_page"]
-    ordered = rows.select(shard_of(F.col("page_id").cast("long")).alias("shard"), "*").repartition(int(shards), "shard").sortWithinPartitions(*keys)
+    ordered = rows.select(shard_of(F.col("page_id").cast("long")).alias("shard"), "*").repartitionById(int(shards), F.col("shard")).sortWithinPartitions(*keys)
     files = ordered.select(*keys, "refers_to", "url", "html").mapInPandas(_writer(folder, roll_bytes, date), MANIFEST)
     return _commit(written(files, "manifest"), folder)
 
@@ -187,7 +187,9 @@ def read_pages(manifest: DataFrame, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield frame(rows)
 
-    files = manifest.select("name").repartition("name")
+    # Names alone are little data, which Spark would put into one task; reading the files is the work.
+    tasks = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
+    files = manifest.repartitionById(tasks, F.col("shard")).select("name")
     return files.mapInPandas(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
 
 
