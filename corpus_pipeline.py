@@ -20,7 +20,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id. Repeated ids are one document."""
+    """One document of each group of near-duplicates: that with the smallest id."""
     return simhash.without_near_duplicates(docs)
 
 

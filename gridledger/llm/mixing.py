@@ -8,7 +8,7 @@ taken in that order until the words are reached.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.scratch import written
@@ -17,6 +17,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 RANK_BINS = 4096
 
 
+def word_count(text: Column) -> Column:
+    """Words of a text, runs without ASCII white space; 0 if it is null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Words that each source gives to a mix as large as all sources together.
 
@@ -51,8 +56,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     source of its own. A last document that fits the remaining gap best closes each sample, so
     a source's taken words differ from its target by less than one document.
     """
-    sizes = written(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                                .cast("long").alias("size")), "sizes")
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         weighted = cycling_weights(by_source)
@@ -102,9 +106,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The documents of the mix, each repeated as often as the mix takes it; columns as in ``docs``."""
-    copies = mix_sources(docs, weights).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("copies").cast("int").alias("taken_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select(
-        *[taken[c] for c in docs.columns])
+    """The documents of the mix, each repeated as often as the mix takes it; columns as in ``docs``.
+
+    Rows are told apart by doc_id, source and size, as in the draw itself, so ids may be null or repeated.
+    """
+    key = ["doc_id", "source", "size"]
+    copies = mix_sources(docs, weights).where("copies > 0").groupBy(*[F.col(c).alias(f"taken_{c}") for c in key]).agg(
+        F.max("copies").cast("int").alias("copies"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("doc"))
+    same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in key]
+    return rows.join(copies, same).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

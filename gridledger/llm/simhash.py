@@ -148,9 +148,13 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest doc_id stays.
 
-    Rows with the same doc_id count as one document. Rows without doc_id stay only if their group
-    has no other; one of them does.
+    Where several rows have that doc_id, one stays for each different fingerprint. Rows without
+    doc_id stay only if no other row has their fingerprint; of those that share one, one stays.
     """
     groups = near_duplicates(docs, words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_print")).distinct()
+    rows = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint"), F.struct("*").alias("doc"))
+    # Null-safe on both: otherwise a null check on the fingerprint would compute it a second time.
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("fingerprint").eqNullSafe(F.col("kept_print"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "fingerprint"]).select("doc.*")

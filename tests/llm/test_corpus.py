@@ -72,6 +72,13 @@ def test_simhash_keeps_one_of_each_group_and_takes_empty_tables(spark, texts):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_simhash_keeps_different_texts_with_missing_or_repeated_ids(spark):
+    rows = [(None, "red green blue grey"), (None, "one two six ten"), (None, "one two six ten"), (None, "an apple a day"),
+            (7, "An apple a day"), (7, "some other words here"), (8, "some other words here")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[1], rows[4], rows[5]]))
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((150, 16))
@@ -125,6 +132,14 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixed_documents_are_those_taken_where_ids_are_missing_or_repeated(spark):
+    rows = [(None if i % 3 else i % 5, "w " * i, "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {(r.source, r["size"]): r.copies for r in mixing.mix_sources(docs).where("copies > 0").collect()}
+    mixed = [(r.source, len(r.text.split())) for r in mixing.mixed_documents(docs).collect()]
+    assert taken == {row: mixed.count(row) for row in mixed}
+
+
 def test_best_lengths_equal_trying_all(spark):
     from itertools import combinations
     histogram = {1: 9, 3: 4, 4: 7, 8: 2, 9: 6, 15: 1}
