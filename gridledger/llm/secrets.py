@@ -24,12 +24,20 @@ class SecretRule:
     least: int = 1
 
 
+# A private key reaches from its BEGIN line to its END line. Where that is missing, as in texts cut short, it reaches
+# over the header and base64 lines that follow, which may be quoted, indented or joined by escaped line breaks.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_TO_END = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+_KEY_LINES = (
+    r"""(?:(?:[\s"'`,;>#*|]|\\[nrt]?)*+(?:(?:Proc-Type|DEK-Info|Version|Comment|MessageID|Hash|Charset):[^\n\\]*+|[A-Za-z0-9+/=]{16,}+)"""
+    r"""|(?:\\++[nr])*+(?:["'`,;\x20\t\r]*+\\?\n[\x20\t"'`>#*|]*+)?+[A-Za-z0-9+/=]++(?=["'`<\\]|[,;\x20\t\r]*+(?:\n|\Z)))*+""")
+
 # Kinds are listed in the order in which spans with the same start are named.
 RULES = [
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_TO_END}|{_KEY_LINES})?+"),
     SecretRule("github", r"(?:ghp_|gho_|ghu_|ghs_|ghr_|github_pat_)[A-Za-z0-9_]{36,}"),
     SecretRule("slack", r"(?:xoxa-|xoxb-|xoxp-|xoxr-|xoxs-)[A-Za-z0-9-]{10,}"),
 ]

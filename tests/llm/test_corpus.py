@@ -203,6 +203,33 @@ def test_secrets_equal_plain_search_and_are_masked(spark):
     assert secrets.with_secrets(docs.limit(0)).count() == 0
 
 
+def test_private_keys_are_masked_as_a_whole(spark):
+    # Invented keys, for the tests only: their bodies are no valid keys.
+    lines = ["MIIEinvented+/" + c * 50 for c in "ABC"] + ["shortEnd="]
+    body = "\n".join(lines)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    block, block_end = "-----BEGIN PGP PRIVATE KEY BLOCK-----", "-----END PGP PRIVATE KEY BLOCK-----"
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    escaped = "\\n".join([begin, *lines])
+    masks = {
+        f"a {begin}\n{body}\n{end} z": "a [SECRET] z",
+        f"a\n{begin}\n{sealed}{body}\n{end}\nz": "a\n[SECRET]\nz",
+        f"a\n{block}\nVersion: x - 1\n\n{body}\n=abcd\n{block_end}\nz": "a\n[SECRET]\nz",
+        f'"{escaped}\\n{end}\\n" z': '"[SECRET]\\n" z',
+        f"a\n{begin}\n{body}\nWords after it.": "a\n[SECRET]\nWords after it.",
+        f"a\r\n{begin}\r\n{sealed}{body}": "a\r\n[SECRET]",
+        f'"{escaped}" z': '"[SECRET]" z',
+        f"{begin}\n{body}\nWords between.\n{begin}\n{body}\n{end}\nz": "[SECRET]\nWords between.\n[SECRET]\nz",
+        f"The line {begin} starts a key.": "The line [SECRET] starts a key.",
+        f"{begin}\n{'é𝄞-' * 200_000}\n{end} z": "[SECRET] z",
+        "-----BEGIN PUBLIC KEY-----\nabc\n-----END PUBLIC KEY-----": "-----BEGIN PUBLIC KEY-----\nabc\n-----END PUBLIC KEY-----",
+    }
+    docs = docs_of(spark, list(masks))
+    assert [r.text for r in secrets.masked(docs).orderBy("doc_id").collect()] == list(masks.values())
+    spans = secrets.with_secrets(docs).where("doc.doc_id = 0").first().spans
+    assert [(s.start, s.end) for s in spans if s.kind == "private_key"] == [(2, len(next(iter(masks))) - 2)]
+
+
 def test_quality_rules_on_held_out_documents(spark):
     rng = np.random.default_rng(8)
     words = ["river", "stone", "the", "of", "and", "lantern", "walks", "in", "garden", "to"]
