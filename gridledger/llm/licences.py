@@ -62,7 +62,8 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("Unlicense", ["unlicense"]),
 ]
-SENTENCE_END = re.compile(r"(?<=[.:])\s+|\n\s*\n")
+# Neither "v. 2.0" nor "free software: you can" ends a sentence, so that known sentences are never cut.
+SENTENCE_END = re.compile(r"(?<=[.:])(?<!\bv\.)(?<!\bsoftware:)\s+|\n\s*\n", re.IGNORECASE)
 NOT_WORD = re.compile(r"[\W_]+")
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -251,6 +252,13 @@ def test_licences_by_sentences(spark):
     assert [r.names for r in got] == [["BSD-3-Clause"], ["MIT"], [], [], ["Apache-2.0"]]
 
 
+@pytest.mark.parametrize("width", [40, 70, 100_000])
+def test_every_licence_is_found_in_wrapped_notices(width):
+    for licence, names in licences.RULES:
+        notice = "\n".join(textwrap.fill(licences.SENTENCES[name], width) for name in names)
+        assert licences.licences_in(f"Some words.\n{notice}\nMore words.") == [licence], names
+
+
 def test_archives_give_back_every_page(spark):
     same, other = "<p>é same page</p>" * 20, "<p>other</p>" * 30
     html = {7: same, 3: same, 9: other, 4: "short", 5: "short", 6: None, 8: "", 2: "\r\n\r\n" * 40}
