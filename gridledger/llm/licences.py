@@ -64,6 +64,8 @@ RULES = [
 ]
 # Neither "v. 2.0" nor "free software: you can" ends a sentence, so that known sentences are never cut.
 SENTENCE_END = re.compile(r"(?<=[.:])(?<!\bv\.)(?<!\bsoftware:)\s+|\n\s*\n", re.IGNORECASE)
+# Comment marks and indentation; an underscore is no word here.
+LINE_START = re.compile(r"^(?:(?:dnl|rem)\b)?(?:[^\w\n]|_)+", re.IGNORECASE | re.MULTILINE)
 NOT_WORD = re.compile(r"[\W_]+")
 
 
@@ -73,17 +75,36 @@ def normalised(sentence: str) -> str:
 
 
 KNOWN = {normalised(sentence): name for name, sentence in SENTENCES.items()}
+# No known sentence has more characters, with a list number before it.
+LONGEST = max(map(len, KNOWN)) + 12
 # Words that a text must hold to have any known sentence: most texts are left at a glance.
 HINT = re.compile(r"licen[cs]e|permission|redistribution|free (and unencumbered )?software", re.IGNORECASE)
 
 
+def known_sentences(text: str) -> Iterator[str]:
+    """Identifiers of the known sentences of a text, in order.
+
+    A known sentence may start at any line of what the text has as a sentence, as titles and
+    copyright lines often lack a full stop; it ends with that sentence or with its first line.
+    """
+    for sentence in SENTENCE_END.split(LINE_START.sub("", text)):
+        lines = [NOT_WORD.sub(" ", line).strip() for line in sentence.split("\n")]
+        left = sum(map(len, lines)) + len(lines) - 1
+        for i, line in enumerate(lines):
+            name = KNOWN.get(normalised(" ".join(lines[i:]))) if left <= LONGEST else None
+            if name:
+                yield name
+                break
+            if len(line) <= LONGEST and (name := KNOWN.get(normalised(line))):
+                yield name
+            left -= len(line) + 1
+
+
 def licences_in(text: str | None) -> list[str]:
     """Licences of one text in order of their first sentence, each once."""
     if not text or not HINT.search(text):
         return []
-    sentences = [KNOWN.get(normalised(s)) for line_end in (False, True) for s in
-                 (SENTENCE_END.split(text) if not line_end else text.split("\n"))]
-    found, names = [], [name for name in sentences if name]
+    found, names = [], list(known_sentences(text))
     while names:
         rule = next(((licence, ids) for licence, ids in RULES if names[:len(ids)] == ids), None)
         if rule and rule[0] not in found:
@@ -95,8 +116,8 @@ def licences_in(text: str | None) -> list[str]:
 def licences(text: Column) -> Column:
     """Names of the licences that a text holds or refers to; an empty array for null texts and those without any.
 
-    Sentences end at a full stop or colon before white space, at an empty line, or, for notices
-    of one line, at the line's end.
+    Sentences end at a full stop or colon before white space, at a line that is empty but for
+    comment marks, or, for notices of one line, at the line's end.
     """
     @pandas_udf("array<string>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -259,6 +259,16 @@ def test_every_licence_is_found_in_wrapped_notices(width):
         assert licences.licences_in(f"Some words.\n{notice}\nMore words.") == [licence], names
 
 
+@pytest.mark.parametrize("start, mark, end", [("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("<!--\n", "", "\n-->"), ("", "dnl ", ""), ("", ";; ", "")])
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_licences_are_found_in_commented_headers(start, mark, end, gap):
+    for licence, names in licences.RULES:
+        notice = "\n".join(textwrap.fill(licences.SENTENCES[name], 70) for name in names)
+        header = f"module.c - an example{gap}Copyright 2020 The X Authors{gap}{notice}\n\n    http://example.org/terms"
+        commented = "\n".join((mark + line).rstrip() for line in header.split("\n"))
+        assert licences.licences_in(f"{start}{commented}{end}\nint x;\n") == [licence], names
+
+
 def test_archives_give_back_every_page(spark):
     same, other = "<p>é same page</p>" * 20, "<p>other</p>" * 30
     html = {7: same, 3: same, 9: other, 4: "short", 5: "short", 6: None, 8: "", 2: "\r\n\r\n" * 40}
