@@ -27,41 +27,78 @@ SENTENCES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-licensed": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "mit-notice-short": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "cc-by": "Licensed under CC BY 4.0.",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "cc0-title": "CC0 1.0 Universal",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 # Licences by the identifiers that follow each other, full texts before shorter ones.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "mit-warranty"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-licensed", "apache-copy"]),
     ("Apache-2.0", ["apache-licensed"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("MIT", ["mit-notice-short"]),
-    ("MIT", ["mit-licensed"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-hope"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-2.0-or-later", ["gpl2-free", "gpl-hope"]),
-    ("GPL-2.0-or-later", ["gpl2-free"]),
     ("MPL-2.0", ["mpl-terms"]),
-    ("CC-BY-4.0", ["cc-by"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("Zlib", ["zlib-grant"]),
     ("Unlicense", ["unlicense"]),
 ]
+# Licences by the names that short notices give them.
+TITLES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal License"],
+}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    """Licences with notices of one sentence that differ only in names and versions."""
+    for licence, titles in TITLES.items():
+        yield from ((licence, f"Licensed under the {title}.") for title in titles)
+    for short, title in CREATIVE_COMMONS.items():
+        yield from ((f"CC-{short}-4.0", f"Licensed under {name}.") for name in (f"CC {short} 4.0", f"a Creative Commons {title} 4.0 International License"))
+    for licence, title, version in GNU:
+        terms, by = f"the GNU {title} Public License", "as published by the Free Software Foundation"
+        free = f"This program is free software: you can redistribute it and/or modify it under the terms of {terms}"
+        yield f"{licence}-or-later", f"{free} {by}, either version {version} of the License, or (at your option) any later version."
+        yield f"{licence}-only", f"{free} {by}, version {version} of the License."
+        yield f"{licence}-only", f"{free} version {version} {by}."
+        yield f"{licence}-only", f"Licensed under {terms}, version {version}."
+
+
+for _licence, _notice in _notices():
+    SENTENCES[_notice] = _notice
+    RULES.append((_licence, [_notice]))
+
+# Names of owners and works, which may hold full stops, and addresses after a licence's name.
+FILLED = [(re.compile(pattern, re.IGNORECASE | re.DOTALL), filled) for pattern, filled in [
+    (r"\bneither\s+the\s+names?\s.{1,300}?\snor\s+the\s+names\s+of\s+\w+\s+contributors\b", "Neither the name of the copyright holder nor the names of its contributors"),
+    (r"\bto\s+the\s+extent\s+possible\s+under\s+law,\s.{1,300}?\sha(?:s|ve)\s+(?:waived|dedicated)\s+all\s+copyright\s+and\s+related\s+(?:or|and)\s+"
+     r"neighboring\s+rights\s+to\s.{1,300}?\.(?=\s|\Z)", SENTENCES["cc0-waiver"]),
+    (r"\beclipse\s+public\s+license,?\s+(?:version\s+|v\.?\s*)?([12])\.0(?:\s+which\s|(?=\W))", r"Eclipse Public License \1.0.\n\n"),
+]]
+# Openings of notices that say the same, in normalised sentences.
+OPENINGS = [
+    (re.compile(r"^(?:this .{1,60}? (?:is|are) )?(?:licensed|released|distributed|made available) under (?:the terms of )?(?:the |an? )?"), "licensed under "),
+    (re.compile(r"^.{1,80}? is free software (?=you can redistribute it)"), "this program is free software "),
+]
 # Neither "v. 2.0" nor "free software: you can" ends a sentence, so that known sentences are never cut.
 SENTENCE_END = re.compile(r"(?<=[.:])(?<!\bv\.)(?<!\bsoftware:)\s+|\n\s*\n", re.IGNORECASE)
 # Comment marks and indentation; an underscore is no word here.
@@ -70,15 +107,18 @@ NOT_WORD = re.compile(r"[\W_]+")
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case words and numbers, one space apart; list numbers and comment marks at the start go."""
-    return re.sub(r"^(\d{1,2} )+", "", NOT_WORD.sub(" ", sentence).strip().lower())
+    """Lower-case words and numbers, one space apart; list numbers and comment marks at the start go, openings are alike."""
+    words = re.sub(r"^(\d{1,2} )+", "", NOT_WORD.sub(" ", sentence).strip().lower())
+    for opening, alike in OPENINGS:
+        words = opening.sub(alike, words)
+    return words
 
 
 KNOWN = {normalised(sentence): name for name, sentence in SENTENCES.items()}
-# No known sentence has more characters, with a list number before it.
-LONGEST = max(map(len, KNOWN)) + 12
-# Words that a text must hold to have any known sentence: most texts are left at a glance.
-HINT = re.compile(r"licen[cs]e|permission|redistribution|free (and unencumbered )?software", re.IGNORECASE)
+# No known sentence has more characters, with a list number and its own opening.
+LONGEST = max(map(len, KNOWN)) + 100
+# A text must hold one of these words to have any known sentence: most texts are left at a glance.
+HINTS = ("license", "licence", "permission", "redistribut", "unencumbered", "neighboring", "cc0")
 
 
 def known_sentences(text: str) -> Iterator[str]:
@@ -87,7 +127,10 @@ def known_sentences(text: str) -> Iterator[str]:
     A known sentence may start at any line of what the text has as a sentence, as titles and
     copyright lines often lack a full stop; it ends with that sentence or with its first line.
     """
-    for sentence in SENTENCE_END.split(LINE_START.sub("", text)):
+    text = LINE_START.sub("", text)
+    for pattern, filled in FILLED:
+        text = pattern.sub(filled, text)
+    for sentence in SENTENCE_END.split(text):
         lines = [NOT_WORD.sub(" ", line).strip() for line in sentence.split("\n")]
         left = sum(map(len, lines)) + len(lines) - 1
         for i, line in enumerate(lines):
@@ -102,7 +145,8 @@ def known_sentences(text: str) -> Iterator[str]:
 
 def licences_in(text: str | None) -> list[str]:
     """Licences of one text in order of their first sentence, each once."""
-    if not text or not HINT.search(text):
+    low = (text or "").lower()
+    if not any(hint in low for hint in HINTS):
         return []
     found, names = [], list(known_sentences(text))
     while names:

@@ -269,6 +269,24 @@ def test_licences_are_found_in_commented_headers(start, mark, end, gap):
         assert licences.licences_in(f"{start}{commented}{end}\nint x;\n") == [licence], names
 
 
+@pytest.mark.parametrize("licence, notice", [
+    ("BSD-3-Clause", "{bsd} 3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "{bsd}"),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "Example is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("CC0-1.0", "To the extent possible under law, Example Inc. has waived all copyright and related or neighboring rights to example.js."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+])
+def test_common_licences_with_names_of_owners_and_works(licence, notice):
+    text = notice.format(bsd=" ".join(licences.SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary")))
+    for width in (30, 70, 100_000):
+        assert licences.licences_in(textwrap.indent(textwrap.fill(text, width), " * ")) == [licence]
+
+
 def test_archives_give_back_every_page(spark):
     same, other = "<p>é same page</p>" * 20, "<p>other</p>" * 30
     html = {7: same, 3: same, 9: other, 4: "short", 5: "short", 6: None, 8: "", 2: "\r\n\r\n" * 40}
