@@ -45,8 +45,21 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = nearer
 
 
-def whole_cells(compare: Callable[[pa.Table], pa.Table]):
-    """A ``mapInArrow`` function that hands ``compare`` whole groups of rows sorted by (cell, low, high).
+def join_by_weight(rows: DataFrame, per_key: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """``rows`` joined with a written table of one row per key, where a few keys may hold most of the rows.
+
+    ``count`` names the column of ``per_key`` that says how many rows a key has. Keys with more
+    than a 10,000th of all rows, of which there can't be more than 10,000, are broadcast, so that
+    their rows stay where they are; only those of the others are shuffled. Keys are never null.
+    """
+    total = per_key.agg(F.sum(count)).first()[0] or 0
+    heavy = F.broadcast(per_key.where(F.col(count) > total / 10_000))
+    light = rows.join(heavy.select(keys), keys, "left_anti").join(per_key.where(F.col(count) <= total / 10_000), keys)
+    return rows.join(heavy, keys).unionByName(light)
+
+
+def whole_cells(compare: Callable[[pa.Table], pa.Table], by: tuple[str, ...] = ("cell", "low", "high")):
+    """A ``mapInArrow`` function that hands ``compare`` whole groups of rows sorted by ``by``.
 
     A group that a batch cuts off is carried into the next.
     """
@@ -55,7 +68,7 @@ def whole_cells(compare: Callable[[pa.Table], pa.Table]):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([rest, table]) if rest is not None else table
-            keys = np.stack([table[c].to_numpy() for c in ("cell", "low", "high")])
+            keys = np.stack([table[c].to_numpy() for c in by])
             changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))
             cut = int(changes[-1]) + 1 if len(changes) else 0
             rest = table.slice(cut)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import balltree, licences, mixing, packing, quality, secrets, simhash, spherical, tokens, warc
+from gridledger.llm import balltree, lexical, licences, mixing, packing, quality, repeats, secrets, simhash, spherical, tokens, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,16 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its record in newly written web archives gives it back."""
     return warc.archived(_table(spark, tables_dir, "pages")).drop("url", "html")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere for 400 bytes or more, and a digest of what is left without it."""
+    rows = repeats.without_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return rows.select("doc.doc_id", F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical.ranked(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
