@@ -11,6 +11,7 @@ from gridledger.functions import guard, us_date_text
 from gridledger.sources.ledger import FEED_PREFIXES, feed_files, file_dates, resolve_dates
 
 CURVE_KEY = ["trade_date", "strip"]
+MOST_BROADCAST = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,24 @@ def instrument_list(instruments: DataFrame, feed: str | None = None) -> list[Ins
 
 
 def instrument_frame(spark: SparkSession, inst: list[Instrument]) -> DataFrame:
-    """The configured instruments as a local table; Spark knows its size and chooses the join."""
+    """The configured instruments as a table."""
     rows = [(i.feed, i.hub, i.product, i.column_name, i.role, i.position) for i in inst]
     schema = "feed string, hub string, product string, series string, role string, position int"
     return spark.createDataFrame(rows, schema)
 
 
+def of_instruments(lines: DataFrame, inst: list[Instrument]) -> DataFrame:
+    """Lines (with feed, hub and product) of configured instruments, with series, role and position.
+
+    Hubs and products are filtered where the lines are read. The configuration is broadcast as
+    long as it has no more than ``MOST_BROADCAST`` instruments, so lines are never shuffled by
+    their few, unevenly used hubs and products.
+    """
+    known = instrument_frame(lines.sparkSession, inst)
+    listed = F.col("hub").isin(sorted({i.hub for i in inst if i.hub})) & F.col("product").isin(sorted({i.product for i in inst if i.product}))
+    return lines.where(listed).join(F.broadcast(known) if len(inst) <= MOST_BROADCAST else known, ["feed", "hub", "product"])
+
+
 def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES,
                  inst: list[Instrument] | None = None) -> DataFrame:
     """Report lines whose exact (feed, hub, product) is a configured instrument.
@@ -45,12 +58,12 @@ def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str,
     source_file, file_mtime, sheet_row, trade_date, strip, series, role,
     position, price, expiry.
     """
-    imap = instrument_frame(ledger.sparkSession, inst if inst is not None else instrument_list(instruments))
+    inst = inst if inst is not None else instrument_list(instruments)
     if "trade_day" in ledger.columns:
-        lines = ledger.join(imap, ["feed", "hub", "product"])
+        lines = of_instruments(ledger, inst)
     else:
         # Unmapped hubs and products are most report lines: drop them before parsing any date.
-        mapped = feed_files(ledger, prefixes).join(imap, ["feed", "hub", "product"])
+        mapped = of_instruments(feed_files(ledger, prefixes), inst)
         lines = resolve_dates(mapped, file_dates(ledger, prefixes))
     return lines.select(
         "feed", "source_file", "file_mtime", "sheet_row",

@@ -13,17 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions import label_time, snapshot_label
+from gridledger.functions import snapshot_label
 from gridledger.operators import curves, feed
 from gridledger.operators import settlement as settle_ops
 from gridledger.operators.ledger_checks import select_feed_files
 from gridledger.operators.workbook_checks import quarantine_workbooks
 from gridledger.plans.inputs import Inputs
 from gridledger.session import run_folder
-from gridledger.sinks.history import export_csv, insert_new, upsert, write_list, write_snapshot
+from gridledger.sinks.history import added_since, export_csv, follow, insert_new, last_commit, upsert, write_list, write_snapshot
 from gridledger.operators.price_reports import price_request_plan
 from gridledger.sources import prices as price_source
 from gridledger.sources.price_api import Fetch, fetch_responses, request_chunks
+from gridledger.streaming.settlement_inbox import apply_workbooks, both_sheets, settlement_history
 
 CURVE_KEYS = ["trade_date", "strip"]
 SETTLEMENT_KEYS = ["plant_id", "date"]
@@ -39,36 +40,47 @@ def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> Data
     return insert_new(spark, responses, path, ["response_id"], "requested_at", grain="day")
 
 
-def _delivered(revenue: DataFrame, generation: DataFrame) -> DataFrame:
-    """When and in which workbook each plant day was last delivered: the version of its settlement."""
-    rows = revenue.select("plant_id", "interval_label", "received_at", "source_file").unionByName(
-        generation.select("plant_id", "interval_label", "received_at", "source_file"))
-    days = rows.withColumn("date", F.to_date(label_time("interval_label"))).where("date IS NOT NULL")
-    last = days.groupBy("plant_id", "date").agg(F.max(F.struct("received_at", "source_file")).alias("last"))
-    return last.select("plant_id", "date", "last.received_at", "last.source_file")
+def landed_prices(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
+    """Land responses and return the price records of all landed ones; only bodies that are new are parsed.
+
+    Outputs under ``out_dir``: landed_responses and price_records.
+    """
+    landed = os.path.join(out_dir, "landed_responses")
+    land_responses(spark, responses, landed)
+    return follow(spark, landed, os.path.join(out_dir, "price_records"),
+                  lambda new: price_source.price_records(new, "location_ids"), "instant")
+
+
+def settle_workbooks(spark: SparkSession, batch: DataFrame, responses: DataFrame, plants: DataFrame, out_dir: str) -> DataFrame:
+    """Settle the days of a batch of workbooks, and those with new prices; returns these days' rows.
+
+    Workbooks and responses may come in any order and split in any way: the
+    daily history ends up the same.
+    """
+    records = landed_prices(spark, responses, out_dir)
+    source = os.path.join(out_dir, "price_records")
+    priced = last_commit(spark, os.path.join(out_dir, "history")).progress.get("prices", 0)
+    repriced = price_source.plant_price_records(added_since(spark, source, priced), plants).select("plant_id", "date").distinct()
+    return apply_workbooks(spark, batch, settle_ops.daily_price_stats(records, plants), out_dir, repriced,
+                           {"prices": last_commit(spark, source).number})
 
 
 def run_settlement_job(spark: SparkSession, revenue: DataFrame, generation: DataFrame, responses: DataFrame,
                        plants: DataFrame, out_dir: str) -> DataFrame:
     """Settle every workbook and response, export the rows and upsert the daily history.
 
-    Outputs under ``out_dir``: landed_responses, export (CSV with header),
-    history (keyed by plant_id and date), consumed_workbooks (for clean-up)
-    and quarantine (workbooks failing the pre-settlement checks, with
-    reasons, written apart from the settled rows). A stored day is replaced
-    only by a workbook that arrived no earlier, so the order of loads doesn't
-    matter.
+    Outputs under ``out_dir``: landed_responses and their price_records,
+    sheet_days (each sheet's latest workbook per day), history (keyed by
+    plant_id and date), export (the settled days as CSV with header),
+    consumed_workbooks (for clean-up) and quarantine (workbooks failing the
+    pre-settlement checks, with reasons, written apart from the settled rows).
     """
     write_list(quarantine_workbooks(revenue, generation), os.path.join(out_dir, "quarantine"))
-    landed = land_responses(spark, responses, os.path.join(out_dir, "landed_responses"))
-    daily = settle_ops.daily_settlement(revenue, generation, landed, plants).join(
-        _delivered(revenue, generation), SETTLEMENT_KEYS, "left").checkpoint(eager=True)
-    export_csv(daily.select(*settle_ops.SETTLEMENT_COLUMNS), os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
-    history = upsert(spark, daily, os.path.join(out_dir, "history"), SETTLEMENT_KEYS, "date",
-                     version=["received_at", "source_file"])
+    settled = settle_workbooks(spark, both_sheets(revenue, generation), responses, plants, out_dir)
+    export_csv(settled.select(*settle_ops.SETTLEMENT_COLUMNS), os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
     consumed = revenue.select("source_file").unionByName(generation.select("source_file")).distinct()
     write_list(consumed, os.path.join(out_dir, "consumed_workbooks"))
-    return history.select(*settle_ops.SETTLEMENT_COLUMNS)
+    return settlement_history(spark, out_dir)
 
 
 def run_curve_job(spark: SparkSession, ledger: DataFrame, instruments: DataFrame, feed_name: str,
@@ -110,23 +122,16 @@ def run_model_feed_job(spark: SparkSession, power_history: DataFrame, gas_histor
 
 
 def run_price_backfill(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
-    """Land responses once, parse successful bodies and upsert one price per location and hour.
+    """Land responses once, parse new bodies and upsert one price per location and hour.
 
     When copies of a location-hour disagree, the latest response wins
     (requested_at, then response_id), also across runs.
     """
-    landed = land_responses(spark, responses, os.path.join(out_dir, "landed_responses"))
-    recs = price_source.price_records(landed)
-    best = recs.groupBy("location", "instant").agg(
-        F.max(F.struct("requested_at", "response_id", "record_no", "date", "rt_lmp")).alias("w"))
-    hourly = best.select(
-        "location", F.col("w.date").alias("date"), "instant",
-        price_source.to_market_time("instant").alias("market_time"),
-        F.col("w.rt_lmp").alias("rt_lmp"),
-        F.col("w.requested_at").alias("requested_at"), F.col("w.response_id").alias("response_id"),
-    )
-    history = upsert(spark, hourly, os.path.join(out_dir, "hourly_prices"), ["location", "instant"], "date",
-                     version=["requested_at", "response_id"])
+    landed_prices(spark, responses, out_dir)
+    source, path = os.path.join(out_dir, "price_records"), os.path.join(out_dir, "hourly_prices")
+    new = added_since(spark, source, last_commit(spark, path).progress.get("records", 0))
+    history = upsert(spark, price_source.latest_prices(new), path, ["location", "instant"], "date",
+                     version=["requested_at", "response_id"], progress={"records": last_commit(spark, source).number})
     return history.select("location", "date", "instant", "market_time", "rt_lmp")
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from gridledger.operators import curves
 from gridledger.operators import settlement as settle_ops
 from gridledger.plans.inputs import Inputs
-from gridledger.plans.jobs import SETTLEMENT_KEYS, land_responses
+from gridledger.plans.jobs import SETTLEMENT_KEYS, settle_workbooks
 from gridledger.session import run_folder
 from gridledger.sinks.history import export_csv, upsert, write_list
 from gridledger.sources.workbooks import (
     SETTLEMENT_LAYOUT, decode_workbooks, report_lines, scan_workbooks, workbook_intervals)
-from gridledger.streaming.settlement_inbox import apply_workbooks, settlement_history
+from gridledger.streaming.settlement_inbox import settlement_history
 
 STRIP_KEYS = ["feed", "trade_date", "strip"]
 POINT_COLUMNS = ["trade_date", "series", "strip", "feed", "price", "expiration_date", "source_file"]
@@ -27,16 +27,14 @@ def run_workbook_settlement(spark: SparkSession, files: DataFrame, responses: Da
 
     ``files`` has source_file, plant_id, received_at and content. Outputs
     under ``out_dir``: quarantine (files that can't be used, with the reason),
-    landed_responses, sheet_days and history, export (the settled days as CSV
+    landed_responses, price_records, sheet_days and history, export (the settled days as CSV
     with header) and consumed_workbooks, written last, for clean-up. The latest
     workbook holding a day settles it, in whatever order the files come.
     """
     scanned = scan_workbooks(files, SETTLEMENT_LAYOUT).checkpoint(eager=True)
     unusable = F.col("problem").isNotNull()
     write_list(scanned.where(unusable).select("source_file", "received_at", "problem"), os.path.join(out_dir, "quarantine"))
-    landed = land_responses(spark, responses, os.path.join(out_dir, "landed_responses"))
-    price_daily = settle_ops.daily_price_stats(landed, plants).checkpoint(eager=True)
-    settled = apply_workbooks(spark, workbook_intervals(scanned), price_daily, out_dir)
+    settled = settle_workbooks(spark, workbook_intervals(scanned), responses, plants, out_dir)
     export_csv(settled.select(*settle_ops.SETTLEMENT_COLUMNS), os.path.join(out_dir, "export"), sort_by=SETTLEMENT_KEYS)
     write_list(scanned.where(~unusable).select("source_file").distinct(), os.path.join(out_dir, "consumed_workbooks"))
     return settlement_history(spark, out_dir)

@@ -23,28 +23,33 @@ BODY_SCHEMA = T.StructType([
 
 
 def successful(responses: DataFrame) -> DataFrame:
-    """Status-200 responses, dealt evenly: they are few, large rows, and parsing their bodies is the work."""
-    return responses.where(F.col("status_code") == 200).repartition("response_id")
+    """Status-200 responses."""
+    return responses.where(F.col("status_code") == 200)
 
 
 def parsed_body(body="body"):
-    """The body parsed with the declared schema; a body that is not one JSON object fails the query."""
-    text = F.trim(F.col(body))
-    whole = text.startswith("{") & text.endswith("}")
-    checked = F.when(whole, text).otherwise(F.raise_error(F.lit("a successful price response is not a JSON object")))
-    return F.from_json(F.when(F.col(body).isNotNull(), checked), BODY_SCHEMA, {"mode": "FAILFAST"})
+    """The body parsed with the declared schema; a body that is not one JSON object fails the query.
 
+    A JSON parser stops after the first value it meets. So it is given the body as the first
+    element of a list whose second one, written behind the body, holds the body's length: only
+    where the parser finds that too was the body one value, from its first character to its last.
+    """
+    text = F.col(body)
+    listed = F.concat(F.lit("["), text, F.lit(',{"count":'), F.length(text).cast("string"), F.lit("}]"))
+    checked = lambda found: F.when(
+        (F.size(found) == 2) & (found[1]["count"] == F.length(text)), found[0]).otherwise(
+        F.raise_error(F.lit("a successful price response is not one JSON object")))
+    parsed = F.from_json(F.when(text.isNotNull(), listed), T.ArrayType(BODY_SCHEMA), {"mode": "FAILFAST"})
+    return F.when(text.isNotNull(), F.transform(F.array(parsed), checked)[0])
 
-def price_records(responses: DataFrame, *carry: str) -> DataFrame:
-    """One row per element of the lmp array of every status-200 body.
 
-    Columns: response_id, requested_at, record_no (1-based), location, date,
-    ts_text, instant, rt_lmp, plus any ``carry`` columns of the response row.
+def _typed_records(rows: DataFrame, *carry: str) -> DataFrame:
+    """One row per element of ``lmp``, the records of a body, with typed fields.
+
+    The outer form of explode keeps Spark from testing for empty arrays first, which would parse each body twice.
     """
-    ok = successful(responses).select(
-        "response_id", "requested_at", *carry, F.posexplode(parsed_body()["lmp"]).alias("pos", "r")
-    )
-    return ok.select(
+    records = rows.select("response_id", "requested_at", *carry, F.posexplode_outer("lmp").alias("pos", "r")).where("pos IS NOT NULL")
+    return records.select(
         "response_id",
         "requested_at",
         *carry,
@@ -57,21 +62,32 @@ def price_records(responses: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def price_records(responses: DataFrame, *carry: str) -> DataFrame:
+    """One row per element of the lmp array of every status-200 body.
+
+    Columns: response_id, requested_at, record_no (1-based), location, date,
+    ts_text, instant, rt_lmp, plus any ``carry`` columns of the response row.
+    Stored records, which were parsed before, are returned as they are.
+    """
+    if "record_no" in responses.columns:
+        return responses
+    return _typed_records(successful(responses).select("response_id", "requested_at", *carry, parsed_body()["lmp"].alias("lmp")), *carry)
+
+
 def listed_locations(location_ids="location_ids"):
     """The comma list of requested locations, blanks trimmed."""
     return F.transform(F.split(F.col(location_ids), ","), lambda x: F.trim(x))
 
 
-def hourly_prices(responses: DataFrame) -> DataFrame:
-    """One row per location and instant over all successful responses.
+def latest_prices(responses: DataFrame) -> DataFrame:
+    """One row per location and instant, with the response that it comes from.
 
     Repeats across overlapping requests, retries and shared hubs collapse to
     one; when copies disagree, the latest response (requested_at, then
     response_id) wins. The reduction is a partial aggregation, so a hot
     location is combined map-side before the shuffle.
     """
-    recs = price_records(responses)
-    best = recs.groupBy("location", "instant").agg(
+    best = price_records(responses).groupBy("location", "instant").agg(
         F.max(F.struct("requested_at", "response_id", "record_no", "date", "rt_lmp")).alias("w")
     )
     return best.select(
@@ -80,33 +96,35 @@ def hourly_prices(responses: DataFrame) -> DataFrame:
         "instant",
         to_market_time("instant").alias("market_time"),
         F.col("w.rt_lmp").alias("rt_lmp"),
+        F.col("w.requested_at").alias("requested_at"),
+        F.col("w.response_id").alias("response_id"),
     )
 
 
+def hourly_prices(responses: DataFrame) -> DataFrame:
+    """One row per location and instant over all successful responses, the latest response winning."""
+    return latest_prices(responses).drop("requested_at", "response_id")
+
+
 def plant_price_records(responses: DataFrame, plants: DataFrame) -> DataFrame:
     """Records of the responses that list a plant's node, for that node and its hub.
 
-    The response metadata is paired with the plant register before any body
-    is parsed: each response's location list is exploded and joined to the
-    plants on node_location. Only then are the bodies parsed, so no
-    record-level shuffle is needed to find a record's plant.
+    Every body is parsed once, where it is read; each plant that its response
+    lists then picks its own records from the parsed ones. ``responses`` may
+    also hold stored records with their response's location_ids.
     Columns: plant_id, role ('node' or 'hub'), response_id, requested_at,
     record_no, location, date, instant, rt_lmp.
     """
-    listed = successful(responses).select(
-        "response_id", "requested_at", "status_code", "body",
-        F.explode(F.array_distinct(listed_locations())).alias("listed"),
-    )
-    paired = listed.join(
+    recs = price_records(responses, "location_ids").withColumn("listed", F.explode(F.array_distinct(listed_locations()))).join(
         plants.select("plant_id", "node_location", "hub_location"),
         F.col("listed") == F.col("node_location"),
     )
-    recs = price_records(paired, "plant_id", "node_location", "hub_location")
     role = (
         F.when(F.col("location") == F.col("node_location"), F.lit("node"))
         .when(F.col("location") == F.col("hub_location"), F.lit("hub"))
     )
-    return recs.withColumn("role", role).where(F.col("role").isNotNull()).drop("node_location", "hub_location")
+    return recs.withColumn("role", role).where(F.col("role").isNotNull()).select(
+        "plant_id", "role", "response_id", "requested_at", "record_no", "location", "date", "instant", "rt_lmp")
 
 
 def plant_hourly(responses: DataFrame, plants: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.operators import curves
-from gridledger.sinks.history import upsert
+from gridledger.sinks.history import read_history, upsert
 from gridledger.sources.ledger import FEED_PREFIXES, feed_files, resolved_ledger
 from gridledger.sources.tables import SCHEMAS
 from gridledger.streaming.common import file_stream, run_available
@@ -57,12 +57,12 @@ def run_curve_inbox(spark: SparkSession, inbox: str, instruments: DataFrame, out
 
 def curve_history(spark: SparkSession, out_dir: str, feed_name: str) -> DataFrame:
     """The stored curve history of one feed, in the columns of the wide curves."""
-    h = spark.read.parquet(os.path.join(out_dir, feed_name, "history"))
-    return h.drop("part_month", "source_file", "file_mtime")
+    h = read_history(spark, os.path.join(out_dir, feed_name, "history"))
+    return h.drop("source_file", "file_mtime")
 
 
 def ingest_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    h = spark.read.parquet(os.path.join(out_dir, "ingest_log"))
+    h = read_history(spark, os.path.join(out_dir, "ingest_log"))
     return h.select("source_file", "feed", "file_mtime", "rows_read", "mapped_rows", "curve_keys")
 
 

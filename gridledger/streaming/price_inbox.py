@@ -5,11 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridledger.functions import to_market_time
-from gridledger.sinks.history import insert_new, upsert
-from gridledger.sources import prices as price_source
+from gridledger.sinks.history import insert_new, read_history, upsert
+from gridledger.sources.prices import latest_prices
 from gridledger.sources.tables import SCHEMAS
 from gridledger.streaming.common import file_stream, run_available
 
@@ -17,23 +15,11 @@ RESPONSE_SCHEMA = SCHEMAS["price_responses"]
 HOURLY_COLUMNS = ["location", "date", "instant", "market_time", "rt_lmp"]
 
 
-def hourly_batch(responses: DataFrame) -> DataFrame:
-    """One record per location and instant of a batch, the latest response winning; keeps its version."""
-    recs = price_source.price_records(responses)
-    best = recs.groupBy("location", "instant").agg(
-        F.max(F.struct("requested_at", "response_id", "record_no", "date", "rt_lmp")).alias("w"))
-    return best.select(
-        "location", F.col("w.date").alias("date"), "instant", to_market_time("instant").alias("market_time"),
-        F.col("w.rt_lmp").alias("rt_lmp"), F.col("w.requested_at").alias("requested_at"),
-        F.col("w.response_id").alias("response_id"),
-    )
-
-
 def apply_responses(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     """Land a batch of responses once (keyed by response_id) and merge its records into the hourly table."""
     batch = batch.checkpoint(eager=True)
     insert_new(spark, batch, os.path.join(out_dir, "landed_responses"), ["response_id"], "requested_at")
-    upsert(spark, hourly_batch(batch), os.path.join(out_dir, "hourly_prices"), ["location", "instant"], "date",
+    upsert(spark, latest_prices(batch), os.path.join(out_dir, "hourly_prices"), ["location", "instant"], "date",
            version=["requested_at", "response_id"])
 
 
@@ -45,4 +31,4 @@ def run_price_inbox(spark: SparkSession, inbox: str, out_dir: str, checkpoint: s
 
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "hourly_prices")).select(*HOURLY_COLUMNS)
+    return read_history(spark, os.path.join(out_dir, "hourly_prices")).select(*HOURLY_COLUMNS)

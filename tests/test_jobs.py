@@ -9,7 +9,7 @@ from gridledger.operators import curves
 from gridledger.plans import jobs
 from gridledger.plans.inputs import Inputs
 from gridledger.plans.reference_sql import reference_sql
-from gridledger.sinks.history import upsert
+from gridledger.sinks.history import last_commit, read_history, upsert
 from tests.compare import assert_same_rows
 
 JOBS = ["settlement_daily_job", "power_curve_job", "gas_curve_job", "model_feed_job", "model_snapshot",
@@ -81,7 +81,7 @@ def test_upsert_rejects_repeated_or_null_keys(spark):
         b = spark.createDataFrame(bad, schema).withColumn("d", F.lit("2023-02-01").cast("date"))
         with pytest.raises(ValueError):
             upsert(spark, b, path, ["k"], "d")
-    assert [tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()] == [("a", 1)]
+    assert [tuple(r) for r in read_history(spark, path).select("k", "v").collect()] == [("a", 1)]
 
 
 def test_upsert_touches_only_batch_months(spark):
@@ -91,11 +91,12 @@ def test_upsert_touches_only_batch_months(spark):
         "d", F.when(F.col("k") == "a", F.lit("2023-01-10")).otherwise(F.lit("2023-02-10")).cast("date"))
     path = _history_path()
     upsert(spark, target, path, ["k"], "d")
-    jan_files = sorted(os.listdir(os.path.join(path, "part_month=2023-01")))
+    before = last_commit(spark, path).folders
     batch = spark.createDataFrame([("b", None, 9)], schema).withColumn("d", F.lit("2023-02-10").cast("date"))
     out = sorted(tuple(r) for r in upsert(spark, batch, path, ["k"], "d").select("k", "v").collect())
     assert out == [("a", 1), ("b", 9)]
-    assert sorted(os.listdir(os.path.join(path, "part_month=2023-01"))) == jan_files
+    after = last_commit(spark, path).folders
+    assert after["2023-01"] == before["2023-01"] and after["2023-02"] != before["2023-02"]
 
 
 def test_curve_loads_in_any_order_equal_one_load(spark, sf0001):

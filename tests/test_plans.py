@@ -56,3 +56,20 @@ def test_price_bodies_paired_with_plants_by_broadcast(spark, sf0001):
     plan = _plan(settlement.hourly_basis(spark, sf0001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_report_lines_are_never_shuffled_by_hub_or_product(spark, sf0001):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (curves.power_curves, curves.gas_curves, curves.curve_history_panel, feed.model_feed):
+            plan = _plan(query(spark, sf0001))
+            assert not re.search(r"Exchange hashpartitioning\([^)]*(hub|product)#", plan), query.__name__
+            assert "PushedFilters" in plan and "In(hub" in plan, query.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def test_price_bodies_are_parsed_where_they_are_read(spark, sf0001):
+    plan = _plan(settlement.hourly_basis(spark, sf0001))
+    assert plan.count("from_json") == 1 and "body" not in "".join(re.findall(r"Exchange [^\n]*", plan))
