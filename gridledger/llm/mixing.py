@@ -1,9 +1,9 @@
 """Mixing document sources to target weights by Pareto order sampling.
 
-Every source gets a share of all words by its weight. A document is taken as many whole times as
-its source needs of every document; the rest of the share comes from a sample of fixed size.
-For the sample, documents are ranked by their random odds divided by their inclusion odds and
-taken in that order until the words are reached.
+Every source gets a share of all words by its weight. Each document has its own expected number of
+copies, which adds up to that share: whole copies are certain, and the fraction that remains is the
+probability of one more. For these the documents are ranked by their random odds divided by
+their inclusion odds, and taken in that order until the share is reached.
 """
 
 from __future__ import annotations
@@ -46,29 +46,53 @@ def cycling_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
     return sources.withColumn("weight", (place - 1) % cycle + 1)
 
 
+def expected_copies(strata: DataFrame, max_repeats: int = 3) -> DataFrame:
+    """How often each document of a stratum is expected in the mix, so that every source meets its target.
+
+    ``strata`` has source, target, wanted (how much a document is wanted, compared with others of
+    its source) and words (of all the stratum's documents, more than 0). ``copies`` grows in
+    proportion to ``wanted`` up to ``max_repeats``. The factor is found by filling up a source's
+    strata one after the other, the most wanted first: it is the largest of those that result.
+    """
+    most = Window.partitionBy("source").orderBy(F.desc("wanted"))
+    full = F.coalesce(F.sum("words").over(most.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * F.lit(float(max_repeats))
+    open_ = F.sum(F.col("words") * F.col("wanted")).over(most.rowsBetween(0, Window.unboundedFollowing))
+    factor = F.max("factor").over(Window.partitionBy("source"))
+    copies = F.round(F.least(F.lit(float(max_repeats)), factor * F.col("wanted")), 9)
+    return strata.withColumn("factor", (F.col("target") - full) / open_).withColumn("copies", copies).drop("factor")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = 3, seed: int = 7) -> DataFrame:
     """How many times the mix takes each document.
 
     ``weights`` has source and weight, one row per source; without it weights are 1, 2 and 3 in
-    turn. Sources that it leaves out give nothing. Returns doc_id, source, size (words; null
-    text: 0), source_size, target, copies and taken (size times copies) for every row of
-    ``docs``, repeated rows included; the same input gives the same mix. A null source is a
-    source of its own. A last document that fits the remaining gap best closes each sample, so
-    a source's taken words differ from its target by less than one document.
+    turn. Sources that it leaves out give nothing. Within a source longer documents are wanted
+    more: the copies expected of a document grow with the number of binary digits of its size. It
+    is taken as many whole times for certain; what remains is the probability of one more copy,
+    drawn by Pareto order sampling.
+
+    Returns doc_id, source, size (words; null text: 0), source_size, target, expected (copies),
+    copies and taken (size times copies) for every row of ``docs``, repeated rows included; the
+    same input gives the same mix. A null source is a source of its own. Documents without words
+    are never taken. A last document that fits the remaining gap best closes each sample, so a
+    source's taken words differ from its target by less than one document.
     """
-    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = written(sizes.withColumn("wanted", F.length(F.bin("size")).cast("int")), "sizes")
+    strata = written(sizes.groupBy("source", "wanted").agg(F.sum("size").alias("words")), "strata")
+    by_source = strata.groupBy("source").agg(F.sum("words").alias("source_size"))
     if weights is None:
         weighted = cycling_weights(by_source)
     else:
         given = weights.select(F.col("source").alias("given"), "weight").where("weight > 0")
         weighted = by_source.join(given, F.col("source").eqNullSafe(F.col("given"))).drop("given")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (source_targets(weighted, max_repeats).withColumn("whole", F.floor(rate))
-            .withColumn("chance", rate - F.col("whole"))
-            .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-            .withColumnRenamed("source", "from"))
-    plan = written(plan.select("from", "source_size", "target", "whole", "chance", "rest"), "plan")
+    targets = source_targets(weighted, max_repeats).withColumnRenamed("source", "from")
+    strata = expected_copies(strata.where("words > 0").join(targets, F.col("source").eqNullSafe(F.col("from"))), max_repeats)
+    whole = F.floor("copies")
+    rest = F.sum(F.col("chance") * F.col("words")).over(Window.partitionBy("source"))
+    plan = strata.withColumns({"whole": whole, "chance": F.col("copies") - whole}).withColumn("rest", rest).select(
+        F.col("source").alias("from"), F.col("wanted").alias("stratum"), F.col("copies").alias("expected"), "whole", "chance", "rest")
+    plan, targets = written(plan, "plan"), written(targets.select("from", "source_size", "target"), "targets")
 
     def with_sources(rows: DataFrame, per_source: DataFrame) -> DataFrame:
         return rows.join(per_source, F.col("source").eqNullSafe(F.col("from")), "left").drop("from")
@@ -76,7 +100,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     # Uniform in (0, 1) from 52 bits of a hash, so that every run draws the same numbers.
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "source", "size", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     odds = (draw / (1 - draw)) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = with_sources(sizes, plan).withColumn("rank", F.when(F.col("chance") > 0, odds))
+    same = F.col("source").eqNullSafe(F.col("from")) & (F.col("wanted") == F.col("stratum"))
+    ranked = with_sources(sizes, targets).join(plan, same, "left").drop("from", "stratum").withColumn("rank", F.when(F.col("chance") > 0, odds))
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BINS))
 
     # Where the sample ends: first the bin of ranks, then the place among that bin's documents.
@@ -95,14 +120,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     chosen = with_sources(ranked, written(ends, "ends")).withColumn("sampled", F.coalesce(sampled, F.lit(False)))
 
     gap = F.col("rest") - F.col("reached")
-    closing = (chosen.where(~F.col("sampled") & (F.abs(F.col("size") - gap) < gap)).groupBy(F.col("source").alias("from"))
+    closing = (chosen.where(~F.col("sampled") & F.col("rank").isNotNull() & (F.abs(F.col("size") - gap) < gap)).groupBy(F.col("source").alias("from"))
                .agg(F.min(F.struct(F.abs(F.col("size") - gap).alias("off"), "rank", "doc_id")).alias("closing")))
     closes = F.col("closing.rank").eqNullSafe(F.col("rank")) & F.col("closing.doc_id").eqNullSafe(F.col("doc_id"))
     extra = F.col("sampled") | F.coalesce(F.col("closing").isNotNull() & closes, F.lit(False))
     copies = F.coalesce(F.col("whole") + extra.cast("long"), F.lit(0))
     return with_sources(chosen, closing).select(
         "doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
-        copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+        F.coalesce("expected", F.lit(0.0)).alias("expected"), copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:

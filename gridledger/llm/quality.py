@@ -107,11 +107,11 @@ def held_out() -> Column:
 
 
 def scored(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` with quality_score (0 to 1) and good_quality (score of ``threshold`` or more).
+    """Each row of ``docs`` as a struct ``doc`` with quality_score (0 to 1) and good_quality (score of ``threshold`` or more).
 
     Only labels of documents that aren't held out are learnt. Empty and null texts get a score
     like any other, and repeated rows get equal scores.
     """
     model = fit(docs, labels.where(~held_out()))
     rows = with_statistics(docs.select(F.struct("*").alias("doc"), "text")).withColumn("quality_score", model.score())
-    return rows.select("doc.*", "quality_score", (F.col("quality_score") >= threshold).alias("good_quality"))
+    return rows.select("doc", "quality_score", (F.col("quality_score") >= threshold).alias("good_quality"))

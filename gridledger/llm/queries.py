@@ -52,7 +52,7 @@ def top_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document and whether it is good enough, learnt from the labels that aren't held out."""
     rows = quality.scored(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "labels"))
-    return rows.select("doc_id", quality.held_out().alias("held_out"), F.col("quality_score").alias("score"),
+    return rows.select("doc.doc_id", "quality_score", "good_quality").select("doc_id", quality.held_out().alias("held_out"), F.col("quality_score").alias("score"),
                        F.col("good_quality").cast("int").alias("predicted"))
 
 

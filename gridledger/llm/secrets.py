@@ -42,6 +42,7 @@ RULES = [
     SecretRule("slack", r"(?:xoxa-|xoxb-|xoxp-|xoxr-|xoxs-)[A-Za-z0-9-]{10,}"),
 ]
 BASE_KINDS = ("assign", "access", "hex")
+BLOCK = 200
 _NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -85,20 +86,40 @@ def candidates(docs: DataFrame, rules: list[SecretRule]) -> DataFrame:
     return whole.groupBy(F.col("doc_id").alias("candidate_id")).agg(F.collect_set("kind").alias("kinds"))
 
 
+def _with_earlier(items: Column, value, join, start: Column, emit) -> Column:
+    """``emit(earlier, item)`` for each item of an array, where ``earlier`` joins the values of all items before it.
+
+    Appending to an array copies it. Blocks of fixed length keep these copies short, so the time
+    grows with the number of items.
+    """
+    total = lambda block, first: F.aggregate(block, first, lambda sofar, item: join(sofar, value(item)))
+    empty = F.array().cast("array<int>")
+
+    def run(all_items: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / BLOCK).cast("int")), lambda i: F.slice(all_items, i * BLOCK + 1, BLOCK))
+        befores = lambda b: F.aggregate(b, F.struct(start.alias("at"), empty.alias("list")), lambda s, block: F.struct(
+            total(block, s["at"]).alias("at"), F.concat(s["list"], F.array(s["at"])).alias("list")), lambda s: s["list"])
+        items_before = lambda block, first: F.aggregate(block, F.struct(first.alias("at"), empty.alias("list")), lambda s, item: F.struct(
+            join(s["at"], value(item)).alias("at"), F.concat(s["list"], F.array(s["at"])).alias("list")), lambda s: s["list"])
+        listed = lambda b: F.flatten(F.zip_with(b, befores(b), items_before))
+        return F.zip_with(F.transform(F.array(blocks), listed)[0], all_items, emit)
+
+    return F.transform(F.array(items), run)[0]
+
+
 def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """A rule's matches, leftmost first: positions follow from the lengths of what lies between them."""
     pattern, none = F.lit(rule.pattern), F.array().cast(_NO_SPANS)
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.value)).alias("value"))
+    sizes = F.transform(parts, lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["hit"]), F.lit(0)).alias("hit"),
+                                                  F.coalesce(F.length(p["value"]) >= rule.least, F.lit(False)).alias("found")))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        found = F.when(F.length(part["value"]) >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.cast(_NO_SPANS).alias("found"))
+    def span(before: Column, part: Column) -> Column:
+        start = before + part["gap"]
+        return F.when(part["found"], F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + part["hit"]).alias("end"), F.lit(rule.kind).alias("kind")))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    spans = F.array_compact(_with_earlier(sizes, lambda p: p["gap"] + p["hit"], lambda a, b: a + b, F.lit(0), span))
     return F.when(F.rlike(text, pattern), spans).otherwise(none)
 
 
@@ -126,12 +147,14 @@ def named_spans(spans: Column) -> Column:
 
 def masked(docs: DataFrame, mask: str = "[SECRET]", rules: list[SecretRule] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other texts and columns stay as they are."""
-    def cover(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("doc.text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("out"))
-
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("doc.text"), state["at"] + 1, F.length("doc.text")))
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cover, rest)
+    # Four bytes for every character, so that a piece is found without counting the characters before it.
+    wide = F.encode("doc.text", "UTF-32")
+    piece = lambda data, start, end: F.decode(F.substring(data, start * 4 + 1, (end - start) * 4), "UTF-32")
+    gaps = F.array_compact(_with_earlier(F.col("spans"), lambda s: s["end"], lambda a, b: F.greatest(a, b), F.lit(0), lambda before, s: F.when(
+        s["start"] >= before, F.struct(before.alias("start"), s["start"].alias("end")))))
+    last = F.array_max(F.transform("spans", lambda s: s["end"]))
+    clean = F.transform(F.array(wide), lambda data: F.concat(
+        F.array_join(F.transform(gaps, lambda g: F.concat(piece(data, g["start"], g["end"]), F.lit(mask))), ""),
+        piece(data, last, F.length("doc.text"))))[0]
     text = F.when(F.size("spans") > 0, clean).otherwise(F.col("doc.text"))
     return with_secrets(docs, rules).select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -238,7 +238,7 @@ def test_quality_rules_on_held_out_documents(spark):
     bad = [" ".join(f"{w}$$$" for w in rng.choice(words, 40)) for i in range(150)]
     docs = docs_of(spark, [*good, *bad, None, ""])
     labels = spark.createDataFrame([(i, int(i < 150)) for i in range(300)] + [(None, 1), (5, None)], "doc_id long, quality int")
-    rows = quality.scored(docs, labels).withColumn("held", quality.held_out()).collect()
+    rows = quality.scored(docs, labels).select("doc.*", "quality_score", "good_quality").withColumn("held", quality.held_out()).collect()
     assert len(rows) == 302 and all(0 <= r.quality_score <= 1 for r in rows)
     held = [r for r in rows if r.held and r.doc_id < 300]
     assert sum(r.good_quality == (r.doc_id < 150) for r in held) / len(held) > 0.95
