@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm import mixing, packing, quality, secrets, simhash
-from gridledger.llm.scratch import written
+from gridledger.llm.scratch import passing, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules don't reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality.scored(docs, labels).where("good_quality").select(*docs.columns)
+    return quality.scored(docs, labels).where("good_quality").select("doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,8 +50,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; what each stage returns is written before the next one reads it."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """All stages over the documents table; what each stage returns is written before the next one reads it.
+
+    Tables that a stage needed are deleted once its result is written, and so is its input. Only
+    what the last stage reads stays in the shared folder, for as long as the result is in use.
+    """
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, tables_dir), name)
+        with passing(spark) as made:
+            docs = written(stage(spark, docs, tables_dir), name)
+            result = made.pop()
+            if before:
+                made.append(before)
+        before = result
     return STAGES[-1][1](spark, docs, tables_dir)
