@@ -1,9 +1,10 @@
 """Web archives: pages written as sharded WARC files, and read back.
 
 Pages are sorted by id in ranges of ids; each range is written by one task, which starts a new
-file when the compressed size reaches a limit. Tasks write under temporary names. Only files in
-the manifest, which Spark takes from tasks that succeeded, get their final names; what lost or
-repeated tasks left behind is never read. Equal tables give equal files, byte by byte.
+file when the compressed size reaches a limit. Tasks write under temporary names. Only files that
+Spark lists for tasks that succeeded get their final names; then the manifest is published beside
+them, in the folder ``manifest``. What lost or repeated tasks left behind is never read. Equal
+tables give equal files, byte by byte.
 """
 
 from __future__ import annotations
@@ -93,20 +94,21 @@ def _writer(folder: str, roll_bytes: int, date: str):
     return write
 
 
-def write_pages(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, roll_bytes: int = 1 << 30, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
+def write_pages(pages: DataFrame, folder: str, shard_bytes: int = 128 << 20, roll_bytes: int = 8 << 20, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Write a WARC record for every row of ``pages`` (page_id, url, html) into ``folder``; returns the manifest.
 
     Payloads are the html in UTF-8, empty for null. Of pages with equal payloads of at least 100
     bytes, the one with the smallest page_id is stored in full and the others refer to it. Rows
     without page_id never stand for others. Each row is shuffled once; ranges of ids come from a
-    sample of ids of fixed size, so that equal tables are cut alike. ``shard_bytes`` is the
-    payload that a task writes, ``roll_bytes`` the compressed size at which a file ends.
+    sample of about ``RANGE_SAMPLE`` ids, chosen by their hash, so that equal tables are cut alike.
+    ``shard_bytes`` is the payload that a task writes, ``roll_bytes`` the compressed size at which
+    a file ends; a page's html shrinks to about a quarter, so a task fills several files.
     """
     html = F.coalesce("html", F.lit(""))
     sums = written(pages.select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).cast("long").alias("length")), "digests")
-    total = sums.agg(F.sum("length")).first()[0] or 0
-    sample = np.array(sorted(r[0] for r in sums.where("page_id IS NOT NULL").select("page_id").orderBy(
-        F.xxhash64("page_id"), "page_id").limit(RANGE_SAMPLE).collect()), np.int64)
+    total, count = sums.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("page_id")).first()
+    picked = F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < (RANGE_SAMPLE << 40) // max(count, RANGE_SAMPLE)
+    sample = np.array(sorted(r[0] for r in sums.where("page_id IS NOT NULL").where(picked).select("page_id").distinct().collect()), np.int64)
     shards = min(total // shard_bytes + 1, len(sample) + 1)
     cuts = sample[np.arange(1, shards) * len(sample) // shards]
 
@@ -127,11 +129,19 @@ def write_pages(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, roll
 
 
 def _commit(manifest: DataFrame, folder: str) -> DataFrame:
-    """Give finished files their final names. The manifest has a row per file of up to ``roll_bytes``."""
-    store, root = _open(folder)
-    for row in manifest.select("name", "temporary").toLocalIterator():
-        store.move(row.temporary, f"{root}/{row.name}")
-    return manifest.drop("temporary")
+    """Give finished files their final names and publish the manifest, a row per file, beside them."""
+    def rename(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = _open(folder)
+        for batch in batches:
+            for name, temporary in zip(batch["name"], batch["temporary"]):
+                # A task that runs again finds the files that its first run has named already.
+                if store.get_file_info(temporary).type != fs.FileType.NotFound:
+                    store.move(temporary, f"{root}/{name}")
+            yield batch.drop(columns="temporary")
+
+    columns = MANIFEST.replace("temporary string, ", "")
+    manifest.repartition("name").mapInPandas(rename, columns).write.parquet(f"{folder}/manifest")
+    return manifest.sparkSession.read.schema(columns).parquet(f"{folder}/manifest")
 
 
 def _records(stream: io.RawIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -300,3 +300,13 @@ def test_archives_give_back_every_page(spark):
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 3) if i == 7 else ("response", None))
         assert got[i].html == (None if i == 7 else h or "")
     assert warc.archived(pages.limit(0)).count() == 0
+
+
+def test_archives_fill_several_files_that_the_manifest_lists(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://example.org/", f"<p>page {i * 7919}</p>" * 9) for i in range(300)], "page_id long, url string, html string")
+    files = warc.write_pages(pages, str(tmp_path), shard_bytes=20_000, roll_bytes=4_000).collect()
+    names = {p.name for p in tmp_path.glob("*.warc.gz")}
+    assert {f.name for f in files} == {r.name for r in spark.read.parquet(str(tmp_path / "manifest")).collect()} == names
+    assert sum(f.records for f in files) == 300 and not list(tmp_path.glob("temporary/*.gz"))
+    shards = {f.shard for f in files}
+    assert len(shards) > 2 and len(files) >= 2 * len(shards)
