@@ -83,15 +83,34 @@ def _notices() -> Iterator[tuple[str, str]]:
         yield f"{licence}-only", f"Licensed under {terms}, version {version}."
 
 
-for _licence, _notice in _notices():
-    SENTENCES[_notice] = _notice
-    RULES.append((_licence, [_notice]))
+def _tags(match: re.Match) -> str:
+    """An SPDX tag as one sentence for each licence that its expression names."""
+    names = re.findall(r"[A-Za-z][\w.+-]*\w\+?", match[1])
+    return "\n\n" + "".join(f"Licensed under SPDX {name.replace('+', '-or-later')}.\n\n" for name in names)
+
+
+def _tagged() -> Iterator[tuple[str, str]]:
+    """What SPDX tags name, older names of GNU licences included, and titles that stand alone."""
+    for licence in sorted({licence for licence, _ in RULES}):
+        yield licence, f"Licensed under SPDX {licence}."
+        if licence.endswith("-only"):
+            yield licence, f"Licensed under SPDX {licence.removesuffix('-only')}."
+    for licence, titles in TITLES.items():
+        yield from ((licence, f"{title.removeprefix('the ')}") for title in titles if "License" in title)
+
+
+for _source in (_notices, _tagged):
+    for _licence, _notice in list(_source()):
+        SENTENCES[_notice] = _notice
+        RULES.append((_licence, [_notice]))
 
 # Names of owners and works, which may hold full stops, and addresses after a licence's name.
 FILLED = [(re.compile(pattern, re.IGNORECASE | re.DOTALL), filled) for pattern, filled in [
     (r"\bneither\s+the\s+names?\s.{1,300}?\snor\s+the\s+names\s+of\s+\w+\s+contributors\b", "Neither the name of the copyright holder nor the names of its contributors"),
     (r"\bto\s+the\s+extent\s+possible\s+under\s+law,\s.{1,300}?\sha(?:s|ve)\s+(?:waived|dedicated)\s+all\s+copyright\s+and\s+related\s+(?:or|and)\s+"
      r"neighboring\s+rights\s+to\s.{1,300}?\.(?=\s|\Z)", SENTENCES["cc0-waiver"]),
+    (r"\bSPDX-License-Identifier:[ \t]*([^\n]{1,200})", _tags),
+    (r"(\blicensed\s+under\s+the\s[^.\n]{1,80}?\slicense)(?:\s+-+|,|;)\s+(?=see\s)", r"\1.\n\n"),
     (r"\beclipse\s+public\s+license,?\s+(?:version\s+|v\.?\s*)?([12])\.0(?:\s+which\s|(?=\W))", r"Eclipse Public License \1.0.\n\n"),
 ]]
 # Openings of notices that say the same, in normalised sentences.

@@ -310,3 +310,16 @@ def test_archives_fill_several_files_that_the_manifest_lists(spark, tmp_path):
     assert sum(f.records for f in files) == 300 and not list(tmp_path.glob("temporary/*.gz"))
     shards = {f.shard for f in files}
     assert len(shards) > 2 and len(files) >= 2 * len(shards)
+
+
+@pytest.mark.parametrize("text,found", [
+    ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0+ OR Apache-2.0)\nimport os", ["GPL-2.0-or-later", "Apache-2.0"]),
+    ("/* SPDX-License-Identifier: GPL-2.0 */", ["GPL-2.0-only"]),
+    ("SPDX-License-Identifier: Unheard-Of-1.0", []),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("MIT License\n\nCopyright (c) 2020 A. Writer", ["MIT"]),
+    ("The choice of a license matters. See the MIT License page for a start.", []),
+])
+def test_licences_by_tags_and_titles(text, found):
+    assert licences.licences_in(text) == found
