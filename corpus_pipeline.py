@@ -53,14 +53,14 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table; what each stage returns is written before the next one reads it.
 
     Tables that a stage needed are deleted once its result is written, and so is its input. Only
-    what the last stage reads stays in the shared folder, for as long as the result is in use.
+    the last stage's result stays in the shared folder.
     """
     docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
-    for name, stage in STAGES[:-1]:
+    for name, stage in STAGES:
         with passing(spark) as made:
             docs = written(stage(spark, docs, tables_dir), name)
             result = made.pop()
             if before:
                 made.append(before)
         before = result
-    return STAGES[-1][1](spark, docs, tables_dir)
+    return docs
