@@ -149,16 +149,27 @@ def test_best_lengths_equal_trying_all(spark):
     assert padding(packing.best_lengths(histogram, 3)) == best
 
 
-def test_packing_holds_every_word_once(spark, texts):
-    rows = packing.pack(docs_of(spark, texts), max_length=50, buckets=4, batch_words=200, with_text=True).collect()
-    whole = {}
+def test_packing_holds_every_token_once(spark, texts):
+    from tokenizers import Tokenizer
+    same = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    same.encode_special_tokens = True
+    given = [*texts, "日本語𝄞é " * 300, "a <|endoftext|> b", " " * 300_000 + "x", "q" * 120_000, "two  spaces \n\n and lines\n" * 6000]
+    rows = packing.pack(docs_of(spark, given), max_length=50, buckets=4, batch_tokens=200, with_text=True).collect()
+    whole, counts = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         whole[r.doc_id] = whole.get(r.doc_id, "") + r.text
-        assert r.n_words == len(r.text.split()) <= r.bucket_length <= 50
-    assert whole == {i: t or "" for i, t in enumerate(texts)}
+        counts[r.doc_id] = counts.get(r.doc_id, 0) + r.n_tokens
+        assert r.n_tokens <= r.bucket_length <= 50
+    assert whole == {i: t or "" for i, t in enumerate(given)}
+    assert all(counts[i] == len(same.encode(t or "", add_special_tokens=False)) for i, t in enumerate(given) if t is None or len(t) < 300_000)
     places = [(r.bucket_length, r.batch, r.slot) for r in rows]
     assert len(set(places)) == len(places) and all(b * (s + 1) <= 200 for b, _, s in places)
-    assert packing.pack(docs_of(spark, texts).limit(0)).count() == 0
+    sizes = {}
+    for length, batch, _ in places:
+        sizes[length, batch] = sizes.get((length, batch), 0) + 1
+    last = {length: max(b for n, b in sizes if n == length) for length, _ in sizes}
+    assert all(n == 200 // length for (length, batch), n in sizes.items() if batch < last[length])
+    assert packing.pack(docs_of(spark, given).limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])

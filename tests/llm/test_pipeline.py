@@ -37,10 +37,10 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert {r.text for r in seen["mixing"]} <= {r.text for r in seen["secrets"]} and len(texts) == 404
 
 
-def test_a_run_leaves_only_what_its_result_reads(spark, tmp_path):
+def test_a_run_leaves_only_its_result(spark, tmp_path):
     tables(spark, str(tmp_path))
     folder = os.path.join(shared_folder(spark).removeprefix("file:"), "corpus")
     before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 150
     left = sorted(name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before)
-    assert "mixing" in left and not {"quality", "near-duplicates", "secrets", "sizes", "links", "fingerprints"} & set(left)
+    assert left == ["packing"]
