@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridledger.llm.cells import in_blocks, join_labels, whole_cells
 from gridledger.llm.components import connected_components
@@ -44,15 +45,28 @@ class CapFilters:
         sums, names = 0.0, 0
         for part, code, rank in zip((turned[:, :self.cut], turned[:, self.cut:]), self.codes, self.ranks):
             scores = part @ code
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :self.passes]
+            best = _highest(scores, self.passes)
             sums = sums + np.take_along_axis(scores, best, 1)[:, rank]
             names = names * code.shape[1] + best[:, rank]
-        return np.take_along_axis(names, np.argsort(-sums, axis=1, kind="stable")[:, :self.passes], 1)
+        return np.take_along_axis(names, _highest(sums, self.passes), 1)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    values = column.combine_chunks()
-    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """Places of each row's ``count`` highest scores, highest first."""
+    best = np.sort(np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count], axis=1)
+    return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1, kind="stable"), 1)
+
+
+def _packed(vectors: pa.Array, kind: type) -> pa.Array:
+    """Lists of one length as the bytes of their components, which Spark moves as they are."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(kind)
+    ends = np.arange(len(vectors) + 1, dtype=np.int32) * (values.nbytes // len(vectors))
+    return pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _matrix(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The vectors behind ``_packed``, in double precision."""
+    return np.frombuffer(b"".join(packed.to_pylist()), kind).astype(np.float64).reshape(len(packed), -1)
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -60,19 +74,20 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1)[:, None]
 
 
-def _filters_of(filters: CapFilters):
+def _filters_of(filters: CapFilters, kind: type):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 table = pa.Table.from_batches([batch.slice(start, 1000)])
-                passed = filters.passed(_units(_matrix(table["vector"])))
+                table = table.set_column(2, "vector", _packed(table["vector"].combine_chunks(), kind))
+                passed = filters.passed(_units(_matrix(table["vector"], kind)))
                 rows = table.take(pa.array(np.repeat(np.arange(len(table)), passed.shape[1])))
                 yield from rows.append_column("cell", pa.array(passed.ravel())).to_batches(10_000)
 
     return run
 
 
-def _links_in_filters(filters: CapFilters, least_cosine: float):
+def _links_in_filters(filters: CapFilters, kind: type, least_cosine: float):
     """How many vectors each row is linked to, and links that connect them all, from rows sorted by filter.
 
     Two vectors may meet in several filters; they are counted in the first that both pass.
@@ -106,7 +121,7 @@ def _links_in_filters(filters: CapFilters, least_cosine: float):
     def compare(table: pa.Table) -> pa.Table:
         ids, copies, cell, block, low, high = (table[c].to_numpy() for c in ("vec_id", "copies", "cell", "block", "low", "high"))
         bounds = np.flatnonzero((np.diff(cell) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
-        units, labels, links = _units(_matrix(table["vector"])), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        units, labels, links = _units(_matrix(table["vector"], kind)), np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for a, b in near_pairs(units, np.append(0, bounds), np.append(bounds, len(ids))):
             apart = (low[a] == high[a]) | (block[a] != block[b])
             a, b = a[apart], b[apart]
@@ -136,15 +151,14 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9, block_rows
                    .withColumn("print", F.when(F.col("vector").isNotNull(), F.sha2(F.to_json("vector"), 256))), "vectors")
     distinct = written(rows.where("vector IS NOT NULL AND vec_id IS NOT NULL").groupBy("print").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
-    found = None
+    found, kind = None, np.float32 if distinct.schema["vector"].dataType.elementType == T.FloatType() else np.float64
     for size in sorted(r[0] for r in distinct.select(F.size("vector")).distinct().collect()):
         filters = CapFilters(size)
         same = distinct.where(F.size("vector") == size).select("vec_id", "copies", "vector")
-        kind = distinct.schema["vector"].dataType.simpleString()
-        passed = same.repartition("vec_id").mapInArrow(_filters_of(filters), f"vec_id long, copies long, vector {kind}, cell long")
+        passed = same.repartition("vec_id").mapInArrow(_filters_of(filters, kind), "vec_id long, copies long, vector binary, cell long")
         keys = ["cell", "low", "high"]
         dealt = in_blocks(passed, "cell", "vec_id", block_rows).repartition(*keys).sortWithinPartitions(*keys)
-        links = dealt.mapInArrow(_links_in_filters(filters, least_cosine), "vec_id long, links long, near long")
+        links = dealt.mapInArrow(_links_in_filters(filters, kind, least_cosine), "vec_id long, links long, near long")
         found = links if found is None else found.unionByName(links)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
