@@ -57,6 +57,10 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1, kind="stable"), 1)
 
 
+def _slices(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[i:i + size] for i in range(0, len(rows), size))
+
+
 def _packed(vectors: pa.Array, kind: type) -> pa.Array:
     """Lists of one length as the bytes of their components, which Spark moves as they are."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(kind)
@@ -92,15 +96,17 @@ def _links_in_filters(filters: CapFilters, kind: type, least_cosine: float):
 
     Two vectors may meet in several filters; they are counted in the first that both pass.
     """
-    def meet_first(units: np.ndarray, a: np.ndarray, b: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        """Whether no earlier filter than ``cell`` is passed by both rows of a pair."""
-        used, where = np.unique(np.concatenate([a, b]), return_inverse=True)
-        lists = filters.passed(units[used])
-        first = np.empty(len(a), bool)
-        for i in range(0, len(a), 2000):
-            mine, other = lists[where[:len(a)][i:i + 2000]], lists[where[len(a):][i:i + 2000]]
-            earlier = np.where(mine < cell[i:i + 2000, None], mine, -1)
-            first[i:i + 2000] = ~(earlier[:, :, None] == other[:, None, :]).any(axis=(1, 2))
+    def meet_first(lists: np.ndarray, a: np.ndarray, b: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Whether no earlier filter than ``cell`` is passed by both rows of a pair; ``lists`` are in order.
+
+        Near rows pass mostly the same filters, so few steps along the lists settle most pairs.
+        """
+        first, left = np.ones(len(a), bool), np.arange(len(a))
+        for place in range(lists.shape[1]):
+            left = left[lists[a[left], place] < cell[left]]
+            met = (lists[b[left]] == lists[a[left], place, None]).any(axis=1)
+            first[left[met]] = False
+            left = left[~met]
         return first
 
     def near_pairs(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,14 +128,19 @@ def _links_in_filters(filters: CapFilters, kind: type, least_cosine: float):
         ids, copies, cell, block, low, high = (table[c].to_numpy() for c in ("vec_id", "copies", "cell", "block", "low", "high"))
         bounds = np.flatnonzero((np.diff(cell) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
         units, labels, links = _units(_matrix(table["vector"], kind)), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        lists, listed = np.zeros((len(ids), filters.passes), np.int64), np.zeros(len(ids), bool)
         for a, b in near_pairs(units, np.append(0, bounds), np.append(bounds, len(ids))):
             apart = (low[a] == high[a]) | (block[a] != block[b])
             a, b = a[apart], b[apart]
-            if len(a):
-                join_labels(labels, a, b)
-                first = meet_first(units, a, b, cell[a])
-                np.add.at(links, a[first], copies[b[first]])
-                np.add.at(links, b[first], copies[a[first]])
+            join_labels(labels, a, b)
+            linked = np.zeros(len(ids), bool)
+            linked[a] = linked[b] = True
+            for rows in _slices(np.flatnonzero(linked & ~listed), 1000):
+                lists[rows], listed[rows] = np.sort(filters.passed(units[rows]), axis=1), True
+            for i, j in zip(_slices(a, 50_000), _slices(b, 50_000)):
+                first = meet_first(lists, i, j, cell[i])
+                np.add.at(links, i[first], copies[j[first]])
+                np.add.at(links, j[first], copies[i[first]])
         some = np.flatnonzero((links > 0) | (labels != np.arange(len(ids))))
         return pa.table({"vec_id": ids[some], "links": links[some], "near": ids[labels[some]]})
 
