@@ -3,8 +3,9 @@
 A filter is a direction on the unit sphere; a vector passes it if their inner product exceeds a
 threshold. The directions form a product code: each joins one codeword for the first half of the
 components with one for the second half, so a vector's passing directions can be listed from its
-products with the few codewords. Similar vectors pass common filters, dissimilar ones hardly ever;
-only vectors that meet in a filter are compared, in double precision.
+products with the few codewords. Similar vectors pass common filters, dissimilar ones hardly ever.
+Filters first gather short sketches of the vectors, which rule out most links for certain; whole
+vectors follow only to filters where a link is possible, and are compared in double precision.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridledger.llm.cells import in_blocks, join_labels, whole_cells
 from gridledger.llm.components import connected_components
@@ -61,16 +61,9 @@ def _slices(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (rows[i:i + size] for i in range(0, len(rows), size))
 
 
-def _packed(vectors: pa.Array, kind: type) -> pa.Array:
-    """Lists of one length as the bytes of their components, which Spark moves as they are."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(kind)
-    ends = np.arange(len(vectors) + 1, dtype=np.int32) * (values.nbytes // len(vectors))
-    return pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(ends), pa.py_buffer(values)])
-
-
-def _matrix(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The vectors behind ``_packed``, in double precision."""
-    return np.frombuffer(b"".join(packed.to_pylist()), kind).astype(np.float64).reshape(len(packed), -1)
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as rows, in double precision."""
+    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -78,20 +71,81 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1)[:, None]
 
 
-def _filters_of(filters: CapFilters, kind: type):
+def sketches(units: np.ndarray) -> np.ndarray:
+    """Unit vectors in four bits a component, as rows of bytes that begin with their step and greatest error."""
+    step = (np.abs(units).max(axis=1) / 7).astype(np.float32)
+    whole = np.clip(np.rint(units / step[:, None]), -7, 7)
+    error = np.linalg.norm(units - whole * step[:, None], axis=1) * (1 + 1e-6) + 1e-6
+    digits = np.pad(whole + 8, ((0, 0), (0, whole.shape[1] % 2)), constant_values=8).astype(np.uint8)
+    return np.hstack([np.stack([step, error.astype(np.float32)], axis=1).view(np.uint8), digits[:, ::2] * 16 + digits[:, 1::2]])
+
+
+def bounding(rows: np.ndarray) -> np.ndarray:
+    """Vectors whose inner products, less one, are never below the cosines of the vectors behind two sketches.
+
+    With errors e and f, a cosine exceeds the product of the rounded vectors by e + f + e * f at
+    most, which is (1 + e) * (1 + f) - 1: one more component each.
+    """
+    step, error = np.ascontiguousarray(rows[:, :8]).view(np.float32).astype(np.float64).T
+    digits = np.stack([rows[:, 8:] >> 4, rows[:, 8:] & 15], axis=2).reshape(len(rows), -1)
+    return np.hstack([(digits - 8.0) * step[:, None], 1 + error[:, None]])
+
+
+def _near_pairs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one group whose inner product is ``least`` or more: small groups side by side, large ones by matrix product."""
+    small = ends - starts <= 32
+    end = np.repeat(np.where(small, ends, starts), ends - starts)
+    row, gap = np.arange(len(rows)), 1
+    while len(row := row[row + gap < end[row]]):
+        for some in _slices(row, 50_000):
+            near = np.einsum("ij,ij->i", rows[some], rows[some + gap]) >= least
+            yield some[near], some[near] + gap
+        gap += 1
+    for start, stop in zip(starts[~small], ends[~small]):
+        for i in range(start, stop, 512):
+            a, b = np.nonzero(np.triu(rows[i:min(i + 512, stop)] @ rows[i:stop].T >= least, 1))
+            yield a + i, b + i
+
+
+def _pairs_in_cells(table: pa.Table, rows: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Near pairs of rows that are to be compared, from a table sorted by cell and blocks."""
+    cell, block, low, high = (table[c].to_numpy() for c in ("cell", "block", "low", "high"))
+    bounds = np.flatnonzero((np.diff(cell) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+    for a, b in _near_pairs(rows, np.append(0, bounds), np.append(bounds, len(rows)), least):
+        apart = (low[a] == high[a]) | (block[a] != block[b])
+        yield a[apart], b[apart]
+
+
+def _filters_of(filters: CapFilters):
+    """The filters that each vector passes, one row each, with its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 table = pa.Table.from_batches([batch.slice(start, 1000)])
-                table = table.set_column(2, "vector", _packed(table["vector"].combine_chunks(), kind))
-                passed = filters.passed(_units(_matrix(table["vector"], kind)))
-                rows = table.take(pa.array(np.repeat(np.arange(len(table)), passed.shape[1])))
-                yield from rows.append_column("cell", pa.array(passed.ravel())).to_batches(10_000)
+                units = _units(_matrix(table["vector"]))
+                passed, coarse = filters.passed(units), sketches(units)
+                ids = np.repeat(table["vec_id"].to_numpy(), passed.shape[1])
+                ends = np.arange(len(ids) + 1, dtype=np.int32) * coarse.shape[1]
+                held = pa.py_buffer(np.repeat(coarse, passed.shape[1], axis=0))
+                sketch = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), held])
+                yield from pa.table({"vec_id": ids, "cell": passed.ravel(), "sketch": sketch}).to_batches(10_000)
 
     return run
 
 
-def _links_in_filters(filters: CapFilters, kind: type, least_cosine: float):
+def _possible_links(least_cosine: float):
+    """Rows, sorted by filter, whose sketch doesn't rule out a link to another row of the filter."""
+    def compare(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+        possible = np.zeros(len(table), bool)
+        for a, b in _pairs_in_cells(table, bounding(rows), least_cosine + 1):
+            possible[a] = possible[b] = True
+        return table.select(["cell", "vec_id", "block", "low", "high"]).filter(pa.array(possible))
+
+    return whole_cells(compare)
+
+
+def _links_in_filters(filters: CapFilters, least_cosine: float):
     """How many vectors each row is linked to, and links that connect them all, from rows sorted by filter.
 
     Two vectors may meet in several filters; they are counted in the first that both pass.
@@ -109,29 +163,11 @@ def _links_in_filters(filters: CapFilters, kind: type, least_cosine: float):
             left = left[~met]
         return first
 
-    def near_pairs(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of rows of one group that are near enough: small groups side by side, large ones by matrix product."""
-        small = ends - starts <= 32
-        end = np.repeat(np.where(small, ends, starts), ends - starts)
-        row, gap = np.arange(len(units)), 1
-        while len(row := row[row + gap < end[row]]):
-            for some in np.array_split(row, len(row) // 50_000 + 1):
-                near = np.einsum("ij,ij->i", units[some], units[some + gap]) >= least_cosine
-                yield some[near], some[near] + gap
-            gap += 1
-        for start, stop in zip(starts[~small], ends[~small]):
-            for i in range(start, stop, 512):
-                a, b = np.nonzero(np.triu(units[i:min(i + 512, stop)] @ units[i:stop].T >= least_cosine, 1))
-                yield a + i, b + i
-
     def compare(table: pa.Table) -> pa.Table:
-        ids, copies, cell, block, low, high = (table[c].to_numpy() for c in ("vec_id", "copies", "cell", "block", "low", "high"))
-        bounds = np.flatnonzero((np.diff(cell) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
-        units, labels, links = _units(_matrix(table["vector"], kind)), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        ids, copies, cell = (table[c].to_numpy() for c in ("vec_id", "copies", "cell"))
+        units, labels, links = _units(_matrix(table["vector"])), np.arange(len(ids)), np.zeros(len(ids), np.int64)
         lists, listed = np.zeros((len(ids), filters.passes), np.int64), np.zeros(len(ids), bool)
-        for a, b in near_pairs(units, np.append(0, bounds), np.append(bounds, len(ids))):
-            apart = (low[a] == high[a]) | (block[a] != block[b])
-            a, b = a[apart], b[apart]
+        for a, b in _pairs_in_cells(table, units, least_cosine):
             join_labels(labels, a, b)
             linked = np.zeros(len(ids), bool)
             linked[a] = linked[b] = True
@@ -162,14 +198,15 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9, block_rows
                    .withColumn("print", F.when(F.col("vector").isNotNull(), F.sha2(F.to_json("vector"), 256))), "vectors")
     distinct = written(rows.where("vector IS NOT NULL AND vec_id IS NOT NULL").groupBy("print").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
-    found, kind = None, np.float32 if distinct.schema["vector"].dataType.elementType == T.FloatType() else np.float64
+    found, keys = None, ["cell", "low", "high"]
     for size in sorted(r[0] for r in distinct.select(F.size("vector")).distinct().collect()):
         filters = CapFilters(size)
         same = distinct.where(F.size("vector") == size).select("vec_id", "copies", "vector")
-        passed = same.repartition("vec_id").mapInArrow(_filters_of(filters, kind), "vec_id long, copies long, vector binary, cell long")
-        keys = ["cell", "low", "high"]
+        passed = same.select("vec_id", "vector").mapInArrow(_filters_of(filters), "vec_id long, cell long, sketch binary")
         dealt = in_blocks(passed, "cell", "vec_id", block_rows).repartition(*keys).sortWithinPartitions(*keys)
-        links = dealt.mapInArrow(_links_in_filters(filters, kind, least_cosine), "vec_id long, links long, near long")
+        possible = dealt.mapInArrow(_possible_links(least_cosine), "cell long, vec_id long, block int, low int, high int")
+        meeting = possible.join(same, "vec_id").repartition(*keys).sortWithinPartitions(*keys)
+        links = meeting.mapInArrow(_links_in_filters(filters, least_cosine), "vec_id long, links long, near long")
         found = links if found is None else found.unionByName(links)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

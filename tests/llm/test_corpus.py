@@ -97,6 +97,16 @@ def test_embedding_links_equal_all_pairs(spark):
     assert spherical.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_sketches_never_hide_a_link():
+    rng = np.random.default_rng(6)
+    for size in (1, 2, 15, 64):
+        base = rng.standard_normal((60, size)) * rng.choice([1, 1, 30], (60, size))
+        vectors = np.vstack([base, base + 0.2 * rng.standard_normal(base.shape), np.eye(size)])
+        units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        bounds = spherical.bounding(spherical.sketches(units))
+        assert (bounds @ bounds.T - 1 >= units @ units.T).all()
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-3, 4, (700, 6))
