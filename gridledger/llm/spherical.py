@@ -195,7 +195,7 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9, block_rows
     vector = F.col("embedding")
     fit = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = written(embeddings.select("vec_id", F.when(fit, vector).alias("vector"))
-                   .withColumn("print", F.when(F.col("vector").isNotNull(), F.sha2(F.to_json("vector"), 256))), "vectors")
+                   .withColumn("print", F.when(F.col("vector").isNotNull(), F.unhex(F.sha2(F.to_json("vector"), 256)))), "vectors")
     distinct = written(rows.where("vector IS NOT NULL AND vec_id IS NOT NULL").groupBy("print").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
     found, keys = None, ["cell", "low", "high"]
@@ -204,7 +204,7 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9, block_rows
         same = distinct.where(F.size("vector") == size).select("vec_id", "copies", "vector")
         passed = same.select("vec_id", "vector").mapInArrow(_filters_of(filters), "vec_id long, cell long, sketch binary")
         dealt = in_blocks(passed, "cell", "vec_id", block_rows).repartition(*keys).sortWithinPartitions(*keys)
-        possible = dealt.mapInArrow(_possible_links(least_cosine), "cell long, vec_id long, block int, low int, high int")
+        possible = written(dealt.mapInArrow(_possible_links(least_cosine), "cell long, vec_id long, block int, low int, high int"), "possible")
         meeting = possible.join(same, "vec_id").repartition(*keys).sortWithinPartitions(*keys)
         links = meeting.mapInArrow(_links_in_filters(filters, least_cosine), "vec_id long, links long, near long")
         found = links if found is None else found.unionByName(links)
