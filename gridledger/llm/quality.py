@@ -30,10 +30,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, WORDS), lambda w: w != "")
     chars = F.greatest(F.length(text), F.lit(1))
-    without = lambda pattern: 1 - F.length(F.regexp_replace(text, pattern, "")) / chars
+    share = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / chars
     first = F.struct(
         words.alias("word_list"), chars.cast("double").alias("chars"),
-        without(r"\p{Lu}+").alias("capitals"), without(r"[^\p{L}\p{N}\s]+").alias("symbols"),
+        share(r"\p{Lu}+").alias("capitals"), share(r"[^\p{L}\p{N}\s]+").alias("symbols"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("double").alias("lines"))
     count = F.greatest(F.size("word_list"), F.lit(1))
     second = F.struct(
