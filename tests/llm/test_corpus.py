@@ -124,6 +124,19 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert balltree.top_k(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_compares_vectors_of_all_lengths(spark):
+    rng = np.random.default_rng(8)
+    vectors = [rng.integers(-9, 10, size).tolist() for size in rng.choice([0, 1, 3, 6], 90)]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
+    got = balltree.top_k(frame, F.col("vec_id") % 10 == 0, k=5, shard_rows=40).collect()
+    expected = []
+    for q in range(0, 90, 10):
+        scores = [sum(a * b for a, b in zip(vectors[q], v)) for v in vectors]
+        best = sorted((i for i in range(90) if i != q), key=lambda i: (-scores[i], i))[:5]
+        expected += [(q, rank, i, scores[i]) for rank, i in enumerate(best, start=1)]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = np.random.default_rng(6)
     texts = ["w " * int(n) for n in rng.integers(0, 60, 900)] + [None]
