@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridledger.functions import groups
 from gridledger.operators import workbook_checks
@@ -18,11 +19,21 @@ def _intervals(spark, table):
     return spark.createDataFrame(rows, SCHEMAS[table])
 
 
+def _tasks(df):
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(groups, "TASK_ROWS", 100)
 
 
+def test_repeated_labels_are_found_in_many_tasks(spark, small_tasks):
+    found = workbook_checks.interval_key_violations(_intervals(spark, "revenue_intervals"), _intervals(spark, "generation_intervals"))
+    assert found.count() == 80 and {r.occurrences for r in found.collect()} == {2}
+    assert _tasks(found) > 12
+
+
 def test_labels_of_a_month_are_counted_in_many_tasks(spark, small_tasks):
     found = workbook_checks.plant_month_completeness(_intervals(spark, "revenue_intervals"), _intervals(spark, "generation_intervals"))
     assert {(r.revenue_labels, r.generation_labels) for r in found.collect()} == {(49, 49)} and found.count() == 40
