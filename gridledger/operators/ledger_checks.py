@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions import parse_feed_date
 from gridledger.functions.dates import parse_iso_date, parse_us_date
+from gridledger.functions.groups import by_file
 from gridledger.sources.ledger import CORRECTED_MARKER, FEED_PREFIXES, feed_files, file_trade_dates, resolved_ledger
 
 LINE_IDENTITY = ["hub", "product", "option_type", "strike", "strip"]
@@ -62,7 +63,8 @@ def ledger_key_violations(ledger: DataFrame, instruments: DataFrame) -> DataFram
     Identities compare exactly with NULLs equal (grouping does that); the
     strip compares as a parsed date.
     """
-    lines = ledger.withColumn("strip", parse_feed_date("strip"))
+    lines = by_file(ledger.select("source_file", *LINE_IDENTITY, "settlement_price"), ledger.count()).withColumn(
+        "strip", parse_feed_date("strip"))
     g = lines.groupBy("source_file", *LINE_IDENTITY).agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count_distinct("settlement_price")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.functions import groups
-from gridledger.operators import workbook_checks
+from gridledger.operators import ledger_checks, workbook_checks
 from gridledger.sources.tables import SCHEMAS
 
 AT = dt.datetime(2023, 4, 2, 7)
@@ -34,6 +34,15 @@ def test_repeated_labels_are_found_in_many_tasks(spark, small_tasks):
     assert _tasks(found) > 12
 
 
+def test_repeated_contract_lines_are_found_in_many_tasks(spark, small_tasks):
+    rows = [(f"report{b}.xlsx", AT, i, "3/28/2023", "Henry", "Futures", f"{max(i, 1)}/1/2023", None, None, None, None)
+            for b in range(200) for i in range(13)]
+    instruments = spark.createDataFrame([], SCHEMAS["instrument_map"])
+    found = ledger_checks.ledger_key_violations(spark.createDataFrame(rows, SCHEMAS["cleared_settlements"]), instruments)
+    assert found.count() == 200 and {r.rows for r in found.collect()} == {2}
+    assert _tasks(found) > 12
+
+
 def test_labels_of_a_month_are_counted_in_many_tasks(spark, small_tasks):
     found = workbook_checks.plant_month_completeness(_intervals(spark, "revenue_intervals"), _intervals(spark, "generation_intervals"))
     assert {(r.revenue_labels, r.generation_labels) for r in found.collect()} == {(49, 49)} and found.count() == 40
