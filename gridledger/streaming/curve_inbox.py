@@ -36,7 +36,7 @@ def ingest_log(batch: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def apply_reports(spark: SparkSession, batch: DataFrame, instruments: DataFrame, out_dir: str) -> None:
     """Upsert one batch of whole report files into both curve histories and the ingest log."""
-    batch = resolved_ledger(batch.checkpoint(eager=True))
+    batch = resolved_ledger(batch).checkpoint(eager=True)
     configured = {i.feed for i in curves.instrument_list(instruments)}
     for feed_name in [f for f in FEED_PREFIXES if f in configured]:
         wide = curves.feed_curves(batch, instruments, feed_name, with_source=True)
