@@ -68,6 +68,12 @@ def test_followers_see_each_new_row_once(spark, tmp_path):
     assert seen == [["a"], ["b"]] and stored(spark, path) == [("a", 1), ("b", 1)]
 
 
+def test_a_month_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    batch = rows_of(spark, *[(str(i), 1 + i % 2, i) for i in range(100)]).repartition(7)
+    history.insert_new(spark, batch, str(tmp_path), ["k"], "d", "month")
+    assert [len(list(m.glob("*.parquet"))) for m in tmp_path.glob("data/*/part_month=*")] == [1, 1]
+
+
 PLANTS = "plant_id long, node_location string, hub_location string"
 
 
