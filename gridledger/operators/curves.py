@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +33,13 @@ def instrument_list(instruments: DataFrame, feed: str | None = None) -> list[Ins
 
 
 def instrument_frame(spark: SparkSession, inst: list[Instrument]) -> DataFrame:
-    """The configured instruments as a table."""
-    rows = [(i.feed, i.hub, i.product, i.column_name, i.role, i.position) for i in inst]
-    schema = "feed string, hub string, product string, series string, role string, position int"
-    return spark.createDataFrame(rows, schema)
+    """The configured instruments as a table.
+
+    Spark plans an Arrow table as local rows; a list of tuples would start Python workers to read them.
+    """
+    text = {"feed": "feed", "hub": "hub", "product": "product", "series": "column_name", "role": "role"}
+    columns = {name: pa.array([getattr(i, source) for i in inst], pa.string()) for name, source in text.items()}
+    return spark.createDataFrame(pa.table(columns | {"position": pa.array([i.position for i in inst], pa.int32())}))
 
 
 def of_instruments(lines: DataFrame, inst: list[Instrument]) -> DataFrame:
@@ -51,20 +55,26 @@ def of_instruments(lines: DataFrame, inst: list[Instrument]) -> DataFrame:
 
 
 def mapped_lines(ledger: DataFrame, instruments: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES,
-                 inst: list[Instrument] | None = None) -> DataFrame:
+                 inst: list[Instrument] | None = None, files: DataFrame | None = None) -> DataFrame:
     """Report lines whose exact (feed, hub, product) is a configured instrument.
 
-    ``inst`` may pass the already collected instrument list. Columns: feed,
+    ``inst`` may pass the already collected instrument list. Lines that are
+    already mapped are only narrowed to the feeds of ``inst``, so one mapping
+    can feed several curves. ``files`` may pass each file's own trade date
+    (source_file, file_trade_date) if it is known. Columns: feed,
     source_file, file_mtime, sheet_row, trade_date, strip, series, role,
     position, price, expiry.
     """
     inst = inst if inst is not None else instrument_list(instruments)
+    if "series" in ledger.columns:
+        return ledger.where(F.col("feed").isin(sorted({i.feed for i in inst if i.feed})))
     if "trade_day" in ledger.columns:
         lines = of_instruments(ledger, inst)
     else:
         # Unmapped hubs and products are most report lines: drop them before parsing any date.
         mapped = of_instruments(feed_files(ledger, prefixes), inst)
-        lines = resolve_dates(mapped, file_dates(ledger, prefixes))
+        dates = file_dates(ledger, prefixes) if files is None else files.select("source_file", "file_trade_date")
+        lines = resolve_dates(mapped, dates)
     return lines.select(
         "feed", "source_file", "file_mtime", "sheet_row",
         F.col("trade_day").alias("trade_date"),

@@ -27,23 +27,26 @@ def feed_files(ledger: DataFrame, prefixes: dict[str, str] = FEED_PREFIXES) -> D
     return ledger.withColumn("feed", feed_of("source_file", prefixes)).where(F.col("feed").isNotNull())
 
 
+def own_trade_date():
+    """Over a file's rows: its one distinct parsed trade date, else NULL."""
+    td = parse_feed_date("trade_date")
+    return F.when(F.min(td) == F.max(td), F.min(td))
+
+
 def file_trade_dates(rows: DataFrame) -> DataFrame:
     """Each file's own trade date: its one distinct parsed trade date, else NULL.
 
     Columns: source_file, file_trade_date, distinct_dates, blank_rows, bad_rows.
-    A partial aggregation, so a large file is combined before the shuffle.
+    A file's rows are first combined by their date text, so each text is
+    parsed once and not once a row.
     """
     td = parse_feed_date("trade_date")
-    return rows.groupBy("source_file").agg(
-        F.min(td).alias("lo"),
-        F.max(td).alias("hi"),
+    rows_where = lambda cond: F.sum(F.when(cond, F.col("rows")).otherwise(0))
+    return rows.groupBy("source_file", "trade_date").agg(F.count(F.lit(1)).alias("rows")).groupBy("source_file").agg(
+        own_trade_date().alias("file_trade_date"),
         F.count_distinct(td).alias("distinct_dates"),
-        F.count(F.when(F.col("trade_date").isNull(), 1)).alias("blank_rows"),
-        F.count(F.when(F.col("trade_date").isNotNull() & td.isNull(), 1)).alias("bad_rows"),
-    ).select(
-        "source_file",
-        F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("file_trade_date"),
-        "distinct_dates", "blank_rows", "bad_rows",
+        rows_where(F.col("trade_date").isNull()).alias("blank_rows"),
+        rows_where(F.col("trade_date").isNotNull() & td.isNull()).alias("bad_rows"),
     )
 
 

@@ -90,3 +90,27 @@ def test_archiving_moves_only_committed_report_files(spark):
                  for r in curve_inbox.ingest_log_table(spark, out).collect())
     assert log == [("icecleared_gas_a.xlsx", 1, 1, 1), ("icecleared_gas_b.xlsx", 1, 1, 1),
                    ("icecleared_gas_c.xlsx", 1, 1, 1)]
+
+
+def test_a_batch_of_reports_is_read_twice_only(spark, tmp_path):
+    from gridledger.streaming import curve_inbox
+    t = dt.datetime(2023, 3, 28)
+    # Two made-up reports; the second one's trade date is blank on its mapped line.
+    rows = [("icecleared_gas_a.xlsx", t, 2, "3/28/2023", "Henry", "LD1", "4/1/2023", None, None, D(2), None),
+            ("icecleared_gas_b.xlsx", t, 2, None, "Henry", "LD1", "5/1/2023", None, None, D(3), None),
+            ("icecleared_gas_b.xlsx", t, 3, "3/29/2023", "Other", "LD1", "5/1/2023", None, None, D(4), None)]
+    instruments = spark.createDataFrame([("henry_hub", "Henry", "LD1", "gas", "benchmark", 1), ("west", "West", "LD1", "power", "peak", 1)],
+                                        SCHEMAS["instrument_map"])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.createDataFrame(rows, SCHEMAS["cleared_settlements"]).rdd.map(counted), SCHEMAS["cleared_settlements"])
+    curve_inbox.apply_reports(spark, batch, instruments, str(tmp_path))
+    assert read.value == 2 * len(rows)
+    log = sorted(tuple(r)[:1] + tuple(r)[3:] for r in curve_inbox.ingest_log_table(spark, str(tmp_path)).collect())
+    assert log == [("icecleared_gas_a.xlsx", 1, 1, 1), ("icecleared_gas_b.xlsx", 2, 1, 1)]
+    curve = sorted((r.trade_date.day, r.strip.month, int(r.henry_hub)) for r in curve_inbox.curve_history(spark, str(tmp_path), "gas").collect())
+    assert curve == [(28, 4, 2), (29, 5, 3)]
