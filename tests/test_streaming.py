@@ -92,8 +92,11 @@ def test_archiving_moves_only_committed_report_files(spark):
                    ("icecleared_gas_c.xlsx", 1, 1, 1)]
 
 
-def test_a_batch_of_reports_is_read_twice_only(spark, tmp_path):
+def test_a_batch_of_reports_is_read_twice_and_only_mapped_lines_are_stored(spark, tmp_path, monkeypatch):
+    from gridledger.session import stored
     from gridledger.streaming import curve_inbox
+    kept = {}
+    monkeypatch.setattr(curve_inbox, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
     t = dt.datetime(2023, 3, 28)
     # Two made-up reports; the second one's trade date is blank on its mapped line.
     rows = [("icecleared_gas_a.xlsx", t, 2, "3/28/2023", "Henry", "LD1", "4/1/2023", None, None, D(2), None),
@@ -110,6 +113,7 @@ def test_a_batch_of_reports_is_read_twice_only(spark, tmp_path):
     batch = spark.createDataFrame(spark.createDataFrame(rows, SCHEMAS["cleared_settlements"]).rdd.map(counted), SCHEMAS["cleared_settlements"])
     curve_inbox.apply_reports(spark, batch, instruments, str(tmp_path))
     assert read.value == 2 * len(rows)
+    assert {name: table.count() for name, table in kept.items()} == {"files": 2, "lines": 2}
     log = sorted(tuple(r)[:1] + tuple(r)[3:] for r in curve_inbox.ingest_log_table(spark, str(tmp_path)).collect())
     assert log == [("icecleared_gas_a.xlsx", 1, 1, 1), ("icecleared_gas_b.xlsx", 2, 1, 1)]
     curve = sorted((r.trade_date.day, r.strip.month, int(r.henry_hub)) for r in curve_inbox.curve_history(spark, str(tmp_path), "gas").collect())
